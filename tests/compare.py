@@ -42,7 +42,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x[0], round(x[1], 6) if x[0] == "f" else x[1]) if len(x) > 1 else x
+    return tuple((x[0], float(f"{x[1]:.9g}") if x[0] == "f" else x[1]) if len(x) > 1 else x
                  for x in row)
 
 

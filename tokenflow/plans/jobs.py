@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenflow.operators import ledger
+from tokenflow.operators import ledger, pools, pricing
 from tokenflow.plans.context import Study
 from tokenflow.sources import lookups
 
@@ -112,3 +112,205 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     if bad:
         raise AssertionError(f"ledger does not reconcile on {bad[0]['day']}: {bad[0].asDict()}")
     return result
+
+
+# ------------------------------------------------------------------ prices
+
+
+def daily_quote_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean minute price of the quote symbol."""
+    s = Study(spark, data_dir)
+    return pricing.daily_quote_price(s.prices(), s.params.quote_symbol)
+
+
+def daily_price_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean minute price of every symbol."""
+    return pricing.daily_price_by_symbol(Study(spark, data_dir).prices())
+
+
+def _uniswap_pair(s: Study) -> str:
+    return s.pair("uniswap")
+
+
+def swap_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct daily swap ratios of the studied uniswap pair."""
+    s = Study(spark, data_dir)
+    return pricing.swap_ratios(s.swaps(), _uniswap_pair(s))
+
+
+def daily_swap_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean of the distinct swap ratios of the studied uniswap pair."""
+    s = Study(spark, data_dir)
+    return pricing.daily_swap_ratio(pricing.swap_ratios(s.swaps(), _uniswap_pair(s)))
+
+
+def cross_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily token USD price from the swap ratio and the quote price."""
+    s = Study(spark, data_dir)
+    ratio = pricing.daily_swap_ratio(pricing.swap_ratios(s.swaps(), _uniswap_pair(s)))
+    return pricing.cross_price(ratio, pricing.daily_quote_price(s.prices(), s.params.quote_symbol))
+
+
+def priceable_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that may price the studied token."""
+    s = Study(spark, data_dir)
+    p = s.params
+    kept = pricing.priceable_trades(s.trades(), s.token, p.chain, p.dust_raw)
+    return kept.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
+                       "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw",
+                       "amount_usd")
+
+
+def trade_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD price per whole studied token of each trade involving it."""
+    s = Study(spark, data_dir)
+    return pricing.trade_unit_price(s.trades(), s.token, s.params.decimals)
+
+
+def daily_trade_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean trade price of the studied token after the cutoff day."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain, p.dust_raw)
+
+
+def daily_trade_price_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean trade price with every filter applied to buys and sells alike."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+                                     p.dust_raw, strict=True)
+
+
+def trade_price_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean trade-implied USD price of every token with chain metadata."""
+    s = Study(spark, data_dir)
+    return pricing.trade_price_all_tokens(s.trades(), s.raw("erc20_tokens"), s.params.chain,
+                                          s.params.dust_raw)
+
+
+# ------------------------------------------------------------------ pairs
+
+
+def daily_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last scaled reserves per day of the studied uniswap pair, one row per update."""
+    s = Study(spark, data_dir)
+    return pools.daily_reserves(s.syncs(), _uniswap_pair(s), s.params.tvl_since["uniswap"],
+                                s.params.decimals)
+
+
+def daily_reserves_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last raw reserves per registered pair and day."""
+    s = Study(spark, data_dir)
+    return pools.daily_reserves_all_pairs(s.syncs(), s.pairs())
+
+
+def _pair_tvl(spark: SparkSession, data_dir: str, venue: str, per_event: bool = True) -> DataFrame:
+    s = Study(spark, data_dir)
+    p = s.params
+    pair = s.pair(venue)
+    quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
+    ratio = pricing.daily_swap_ratio(pricing.swap_ratios(s.swaps(), pair))
+    token_prices = pricing.cross_price(ratio, quote_prices)
+    reserves = pools.daily_reserves(s.syncs(), pair, p.tvl_since[venue], p.decimals, per_event)
+    return pools.reserve_valuation(reserves, token_prices, quote_prices)
+
+
+def reserve_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD value of the studied uniswap pair's reserves per reserve update."""
+    return _pair_tvl(spark, data_dir, "uniswap")
+
+
+def pair_tvl_uniswap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair TVL report of the uniswap ORBT/WETH pair, one row per reserve update."""
+    return _pair_tvl(spark, data_dir, "uniswap")
+
+
+def pair_tvl_sushiswap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair TVL report of the sushiswap ORBT/WETH pair, one row per reserve update."""
+    return _pair_tvl(spark, data_dir, "sushiswap")
+
+
+def pair_tvl_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair TVL report of the uniswap pair with one row per day."""
+    return _pair_tvl(spark, data_dir, "uniswap", per_event=False)
+
+
+# ------------------------------------------------------------------ pools
+
+
+def _pool_inputs(spark: SparkSession, data_dir: str, venue: str):
+    s = Study(spark, data_dir)
+    pool = s.pair(venue)
+    events = s.asset_events([s.token, s.quote])
+    return s, pool, events
+
+
+def pool_asset_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running token balance held by the studied uniswap pair."""
+    s, pool, events = _pool_inputs(spark, data_dir, "uniswap")
+    return pools.pool_asset_balance(events, pool, s.token, s.params.decimals)
+
+
+def _pool_liquidity(spark: SparkSession, data_dir: str, venue: str, strict: bool = False,
+                    usd_quote: bool = False) -> DataFrame:
+    s, pool, events = _pool_inputs(spark, data_dir, venue)
+    p = s.params
+    token_bal = pools.pool_asset_balance(events, pool, s.token, p.decimals)
+    quote_bal = pools.pool_asset_balance(events, pool, s.quote, p.decimals)
+    price = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+                                      p.dust_raw, strict)
+    quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol) if usd_quote else None
+    return pools.pool_valuation(token_bal, quote_bal, price, quote_prices)
+
+
+def pool_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liquidity of the uniswap pair from its balances and the trade price."""
+    return _pool_liquidity(spark, data_dir, "uniswap")
+
+
+def pool_liquidity_uniswap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool liquidity report of the uniswap ORBT/WETH pair."""
+    return _pool_liquidity(spark, data_dir, "uniswap")
+
+
+def pool_liquidity_sushiswap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool liquidity report of the sushiswap ORBT/WETH pair."""
+    return _pool_liquidity(spark, data_dir, "sushiswap")
+
+
+def pool_liquidity_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool liquidity of the uniswap pair with the quote side valued in USD."""
+    return _pool_liquidity(spark, data_dir, "uniswap", usd_quote=True)
+
+
+def paired_transfer_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserves of the uniswap pair from token and quote transfers paired in time."""
+    s, pool, events = _pool_inputs(spark, data_dir, "uniswap")
+    return pools.paired_transfer_reserves(events, pool, s.token, s.quote, s.params.decimals)
+
+
+# ------------------------------------------------------------------ weighted pools
+
+
+def label_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of the pools holding the studied token, labelled."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return pools.label_snapshots(s.snapshots(), s.token, p.weighted_pool_label, p.weighted_pool_start)
+
+
+def weighted_pool_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-filled daily balances in the weighted pools holding the studied token."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return pools.weighted_pool_balance(s.snapshots(), s.token, p.weighted_pool_label,
+                                       p.weighted_pool_start, p.as_of)
+
+
+def pool_balances_all_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-filled daily balance of every token in every weighted pool."""
+    s = Study(spark, data_dir)
+    p = s.params
+    snaps = s.snapshots().withColumnRenamed("token_balance", "balance")
+    return pools.gap_filled_balances(snaps, ["pool_id", "token_address"], p.all_tokens_start, p.as_of)
