@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenflow.operators import ledger, pools, pricing
+from tokenflow.operators import ledger, pools, pricing, wide_ledger
+from tokenflow.sources import cleaning
 from tokenflow.plans.context import Study
 from tokenflow.sources import lookups
 
@@ -314,3 +315,35 @@ def pool_balances_all_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     p = s.params
     snaps = s.snapshots().withColumnRenamed("token_balance", "balance")
     return pools.gap_filled_balances(snaps, ["pool_id", "token_address"], p.all_tokens_start, p.as_of)
+
+
+# ------------------------------------------------------------------ all tokens, exact
+
+
+def wide_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily net flow per address and token, any amount size."""
+    return wide_ledger.wide_net_flow(Study(spark, data_dir).all_events())
+
+
+def supply_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact cumulative supply of every token on its mint and burn days."""
+    return wide_ledger.supply_all_tokens(Study(spark, data_dir).all_events())
+
+
+def holders_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily holder count of every token over the full calendar."""
+    s = Study(spark, data_dir)
+    return wide_ledger.holders_all_tokens(s.all_events(), s.params.all_tokens_start, s.params.as_of)
+
+
+def pair_balances_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact running balance of each registered pair's two assets at the pair."""
+    s = Study(spark, data_dir)
+    return wide_ledger.pair_balances_all_pairs(s.all_events(), s.pairs())
+
+
+def scaled_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer event with its amount in whole tokens."""
+    s = Study(spark, data_dir)
+    events = cleaning.transfer_events_any_value(s.raw("token_transfers"))
+    return wide_ledger.scaled_transfers(events, s.raw("erc20_tokens"), s.params.chain)
