@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenflow.operators import ledger, pools, pricing, wide_ledger
-from tokenflow.sources import cleaning
+from tokenflow.session import scratch_path
+from tokenflow.sources import cleaning, ingest
 from tokenflow.plans.context import Study
 from tokenflow.sources import lookups
 
@@ -347,3 +348,60 @@ def scaled_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     events = cleaning.transfer_events_any_value(s.raw("token_transfers"))
     return wide_ledger.scaled_transfers(events, s.raw("erc20_tokens"), s.params.chain)
+
+
+# ------------------------------------------------------------------ ingestion
+
+
+def _ingest(spark: SparkSession, result: ingest.Ingested, name: str, partition_by: str,
+            columns: list[str]) -> DataFrame:
+    """Write the clean table (partitioned) and its quarantine; return the clean table."""
+    out = scratch_path(spark, f"ingest-{name}")
+    ingest.write_partitioned(result.clean, f"{out}/clean", partition_by)
+    result.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/clean").select(*columns)
+
+
+def ingest_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transfer events, partitioned by day, with bad rows quarantined."""
+    s = Study(spark, data_dir)
+    return _ingest(spark, ingest.clean_token_transfers(s.raw("token_transfers")),
+                   "token_transfers", "day", ingest.CLEAN_TRANSFER_COLUMNS)
+
+
+def ingest_dex_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trades keyed by chain, transaction and log position, partitioned by day."""
+    raw = Study(spark, data_dir).raw("dex_trades")
+    return _ingest(spark, ingest.clean_dex_trades(raw), "dex_trades", "block_date", raw.columns)
+
+
+def ingest_pair_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean swap events of registered pairs, partitioned by day."""
+    s = Study(spark, data_dir)
+    raw = s.raw("pair_swaps")
+    return _ingest(spark, ingest.clean_pair_swaps(raw, s.raw("pair_created")), "pair_swaps", "day",
+                   raw.columns)
+
+
+def ingest_pair_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reserve-update events of registered pairs, partitioned by day."""
+    s = Study(spark, data_dir)
+    raw = s.raw("pair_syncs")
+    return _ingest(spark, ingest.clean_pair_syncs(raw, s.raw("pair_created")), "pair_syncs", "day",
+                   raw.columns)
+
+
+def ingest_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean minute prices, one per minute and contract, partitioned by day."""
+    raw = Study(spark, data_dir).raw("minute_prices")
+    return _ingest(spark, ingest.clean_minute_prices(raw), "minute_prices", "day", raw.columns)
+
+
+def ingest_pool_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean weighted-pool snapshots, partitioned by day."""
+    raw = Study(spark, data_dir).raw("pool_liquidity")
+    result = ingest.clean_pool_liquidity(raw)
+    out = scratch_path(spark, "ingest-pool_liquidity")
+    result.clean.withColumn("snapshot_day", result.clean["day"]).write.mode("overwrite") \
+        .partitionBy("snapshot_day").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean").select(*raw.columns)
