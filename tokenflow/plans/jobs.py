@@ -405,3 +405,14 @@ def ingest_pool_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     result.clean.withColumn("snapshot_day", result.clean["day"]).write.mode("overwrite") \
         .partitionBy("snapshot_day").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean").select(*raw.columns)
+
+
+def upsert_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge transfer deliveries year by year into a clean table; return the table."""
+    from tokenflow.sources.upsert import TransferTable
+    from tokenflow.streaming.batches import delivery_cutoffs
+
+    raw = Study(spark, data_dir).raw("token_transfers")
+    table = TransferTable(spark, scratch_path(spark, "upsert-token_transfers"))
+    table.run(raw, delivery_cutoffs(raw, months=12))
+    return table.read()
