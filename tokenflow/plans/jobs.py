@@ -416,3 +416,67 @@ def upsert_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TransferTable(spark, scratch_path(spark, "upsert-token_transfers"))
     table.run(raw, delivery_cutoffs(raw, months=12))
     return table.read()
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_job(spark: SparkSession, name: str):
+    from tokenflow.streaming.streams import StreamJob
+
+    return StreamJob(scratch_path(spark, f"stream-{name}"))
+
+
+def stream_address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact balance of every address and token, maintained from the transfer stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    job = _stream_job(spark, "address_balances")
+    streams.run_address_balances(spark, table_path(data_dir, "token_transfers"), job)
+    return streams.address_balances(spark, job)
+
+
+def stream_daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily minted, burned and cumulative supply of the studied token, from the stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    job = _stream_job(spark, "daily_supply")
+    streams.run_daily_supply(spark, table_path(data_dir, "token_transfers"), job, s.token)
+    return streams.daily_supply(spark, job, s.params.decimals)
+
+
+def stream_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily holder counts of every token, maintained from the transfer stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    job = _stream_job(spark, "holder_counts")
+    streams.run_daily_flows(spark, table_path(data_dir, "token_transfers"), job)
+    return streams.holder_counts(spark, job, s.params.all_tokens_start, s.params.as_of)
+
+
+def stream_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean trade price of every token with chain metadata, from the trade stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    job = _stream_job(spark, "trade_prices")
+    streams.run_trade_prices(spark, table_path(data_dir, "dex_trades"), job, s.raw("erc20_tokens"),
+                             s.params.chain, s.params.dust_raw)
+    return streams.trade_prices(spark, job)
+
+
+def stream_daily_reserves_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered pair's last daily reserves, maintained from the reserve-update stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    job = _stream_job(spark, "daily_reserves")
+    streams.run_daily_reserves(spark, table_path(data_dir, "pair_syncs"), job, s.pairs())
+    return streams.daily_reserves(spark, job)
