@@ -168,16 +168,22 @@ def daily_supply_change(events: DataFrame, token: str) -> DataFrame:
     return t.groupBy("day").agg((F.sum(minted) - F.sum(burned)).cast(RAW_TYPE).alias("change"))
 
 
-def cumulative_supply_raw(events: DataFrame, token: str, start: str | dt.date,
-                          as_of: str | dt.date) -> DataFrame:
-    """Exact raw supply on every calendar day and on every mint or burn day."""
-    spark = events.sparkSession
-    padded = daily_supply_change(events, token).unionByName(
+def cumulative_from_changes(changes: DataFrame, start: str | dt.date,
+                            as_of: str | dt.date) -> DataFrame:
+    """Running raw total of daily ``change`` rows, on every calendar day and change day."""
+    spark = changes.sparkSession
+    padded = changes.select("day", "change").unionByName(
         date_spine(spark, start, as_of).select("day", F.lit(0).cast(RAW_TYPE).alias("change")))
     daily = padded.groupBy("day").agg(F.sum("change").cast(RAW_TYPE).alias("change"))
     return daily.select("day", F.sum("change").over(_running([])).cast(RAW_TYPE).alias("supply_raw"))
 
 
+def cumulative_supply_raw(events: DataFrame, token: str, start: str | dt.date,
+                          as_of: str | dt.date) -> DataFrame:
+    """Exact raw supply on every calendar day and on every mint or burn day."""
+    return cumulative_from_changes(daily_supply_change(events, token), start, as_of)
+
+
 def cumulative_supply(events: DataFrame, token: str, start: str | dt.date,
                       as_of: str | dt.date, decimals: int = 18) -> DataFrame:
     """Running total supply (mints less burns, scaled) per calendar or mint/burn day."""
@@ -185,6 +191,22 @@ def cumulative_supply(events: DataFrame, token: str, start: str | dt.date,
     return raw.select("day", scale(F.col("supply_raw"), decimals).alias("supply"))
 
 
+def holders_and_supply_from_flows(flows: DataFrame, supply_changes: DataFrame,
+                                  start: str | dt.date, as_of: str | dt.date,
+                                  decimals: int = 18) -> DataFrame:
+    """The supply and holders report from daily net flows and daily supply changes.
+
+    ``flows`` has one row per (address, day) with an exact ``amount``;
+    ``supply_changes`` one row per day with an exact ``change``.  Both are
+    already aggregated, so the report's cost depends on active address-days,
+    not on transfers.
+    """
+    holders = step_counts(holder_transitions(running_balance(flows)), start, as_of)
+    supply = cumulative_from_changes(supply_changes, start, as_of).select(
+        "day", scale(F.col("supply_raw"), decimals).alias("supply"))
+    return holders.join(supply, "day", "left").select("day", "holders", "supply")
+
+
 def supply_and_holders(events: DataFrame, token: str, start: str | dt.date,
                        as_of: str | dt.date, decimals: int = 18) -> DataFrame:
     """Holders and cumulative supply for each calendar day that has a holder.
@@ -193,10 +215,10 @@ def supply_and_holders(events: DataFrame, token: str, start: str | dt.date,
     all addresses above zero, pools included; the zero address drops out
     because mints make its balance negative.  Newest day first.
     """
-    holders = daily_holder_count(events, token, start, as_of)
-    supply = cumulative_supply(events, token, start, as_of, decimals)
-    return (holders.join(supply, "day", "left")
-            .select("day", "holders", "supply").orderBy(F.desc("day")))
+    flows = daily_net_flow(signed_legs(events, token))
+    report = holders_and_supply_from_flows(flows, daily_supply_change(events, token), start, as_of,
+                                           decimals)
+    return report.orderBy(F.desc("day"))
 
 
 def holder_balances_as_of(events: DataFrame, token: str, as_of: str | dt.date,

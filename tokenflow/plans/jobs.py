@@ -480,3 +480,17 @@ def stream_daily_reserves_all_pairs(spark: SparkSession, data_dir: str) -> DataF
     job = _stream_job(spark, "daily_reserves")
     streams.run_daily_reserves(spark, table_path(data_dir, "pair_syncs"), job, s.pairs())
     return streams.daily_reserves(spark, job)
+
+
+def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the supply and holders report year by year of deliveries; return the table."""
+    from tokenflow.streaming.batches import delivery_cutoffs
+    from tokenflow.streaming.refresh import SupplyHoldersRefresh
+
+    s = Study(spark, data_dir)
+    p = s.params
+    raw = s.raw("token_transfers")
+    job = SupplyHoldersRefresh(spark, scratch_path(spark, "refresh-supply_and_holders"), s.token,
+                               p.holders_start, p.as_of, p.decimals)
+    job.run(raw, delivery_cutoffs(raw, months=12))
+    return job.report()
