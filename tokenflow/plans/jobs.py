@@ -8,6 +8,7 @@ needs with their schemas, applies the standard report parameters
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenflow.operators import ledger, pools, pricing, wide_ledger
 from tokenflow.session import scratch_path
@@ -494,3 +495,16 @@ def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
                                p.holders_start, p.as_of, p.decimals)
     job.run(raw, delivery_cutoffs(raw, months=12))
     return job.report()
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all six reports for the standard as-of date; return one row per written report."""
+    from tokenflow.plans.reports import run_all_reports as write_reports
+
+    paths = write_reports(spark, data_dir, scratch_path(spark, "reports"))
+    summary = None
+    for name, path in paths.items():
+        part = spark.read.parquet(path).select(F.lit(name).alias("report"), F.lit(path).alias("path"),
+                                               F.count(F.lit(1)).alias("rows"))
+        summary = part if summary is None else summary.unionByName(part)
+    return summary
