@@ -168,6 +168,17 @@ def daily_supply_change(events: DataFrame, token: str) -> DataFrame:
     return t.groupBy("day").agg((F.sum(minted) - F.sum(burned)).cast(RAW_TYPE).alias("change"))
 
 
+def supply_change_from_flows(flows: DataFrame) -> DataFrame:
+    """Daily supply change as the zero address's daily net flow with its sign reversed.
+
+    Mints debit and burns credit the zero address, so this is minted minus
+    burned, computed from flows the holder count needs anyway: the report
+    reads and shuffles the transfers once.
+    """
+    return (flows.where(F.col("address") == F.lit(ZERO_ADDRESS))
+            .select("day", negate(F.col("amount")).alias("change")))
+
+
 def cumulative_from_changes(changes: DataFrame, start: str | dt.date,
                             as_of: str | dt.date) -> DataFrame:
     """Running raw total of daily ``change`` rows, on every calendar day and change day."""
@@ -216,7 +227,7 @@ def supply_and_holders(events: DataFrame, token: str, start: str | dt.date,
     because mints make its balance negative.  Newest day first.
     """
     flows = daily_net_flow(signed_legs(events, token))
-    report = holders_and_supply_from_flows(flows, daily_supply_change(events, token), start, as_of,
+    report = holders_and_supply_from_flows(flows, supply_change_from_flows(flows), start, as_of,
                                            decimals)
     return report.orderBy(F.desc("day"))
 

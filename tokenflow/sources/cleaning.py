@@ -95,7 +95,10 @@ def transfer_events(raw: DataFrame, token: str | list[str] | None = None,
     elif token is not None:
         df = df.where(F.col("token_address").isin([t.lower() for t in token]))
     df = df.where(transfer_rejection(df).isNull())
-    events = df.dropDuplicates(["tx_hash", "log_index"]).drop("loaded_at")
+    # The rows of one event agree once normalised (only loaded_at differs), so
+    # a distinct over the event columns is one row per (tx_hash, log_index);
+    # it runs as a hash aggregate, which a key-based first() would not.
+    events = df.drop("loaded_at").distinct()
     if with_raw:
         events = events.withColumn("value_raw", raw_amount_if_fits(F.col("value")))
     return events
@@ -115,24 +118,24 @@ def transfer_events_any_value(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- pair events
 
 def swap_events(raw: DataFrame) -> DataFrame:
-    """One row per swap event, hex columns lower-cased."""
+    """One row per swap event, hex columns lower-cased (repeated rows agree)."""
     df = raw.select(
         norm_hex("pair_address").alias("pair_address"), "venue",
         norm_hex("tx_hash").alias("tx_hash"), "log_index", "block_number", "block_time",
         norm_hex("sender").alias("sender"), norm_hex("to_address").alias("to_address"),
         "amount0_in", "amount1_in", "amount0_out", "amount1_out",
     )
-    return df.dropDuplicates(["tx_hash", "log_index"])
+    return df.distinct()
 
 
 def sync_events(raw: DataFrame) -> DataFrame:
-    """One row per reserve-update event, hex columns lower-cased."""
+    """One row per reserve-update event, hex columns lower-cased (repeated rows agree)."""
     df = raw.select(
         norm_hex("pair_address").alias("pair_address"), "venue",
         norm_hex("tx_hash").alias("tx_hash"), "log_index", "block_number", "block_time",
         "reserve0", "reserve1",
     )
-    return df.dropDuplicates(["tx_hash", "log_index"])
+    return df.distinct()
 
 
 TRADE_HEX_COLUMNS = ("tx_hash", "project_contract_address", "taker",
@@ -146,7 +149,11 @@ def normalise_trades(raw: DataFrame) -> DataFrame:
 
 
 def trade_events(raw: DataFrame) -> DataFrame:
-    """One row per trade ``(blockchain, tx_hash, evt_index)``, hex lower-cased."""
+    """One row per trade ``(blockchain, tx_hash, evt_index)``, hex lower-cased.
+
+    Deliveries of one trade can differ in their symbols, so the trade key, not
+    the whole row, decides what is a repeat.
+    """
     return normalise_trades(raw).dropDuplicates(["blockchain", "tx_hash", "evt_index"])
 
 
