@@ -120,8 +120,7 @@ def test_pool_liquidity_example(spark, pool_inputs, strict, quote_price, expecte
     qp = None
     if quote_price is not None:
         qp = pricing.daily_quote_price(b.prices(spark, [(b.ts("2024-01-02"), "WETH", quote_price)]))
-    out = pools.pool_valuation(pools.pool_asset_balance(ev, b.POOL, b.TOKEN),
-                               pools.pool_asset_balance(ev, b.POOL, b.QUOTE), price, qp)
+    out = pools.pool_valuation(pools.pool_balances(ev, b.POOL, b.TOKEN, b.QUOTE), price, qp)
     rows = {r.day: r for r in out.collect()}
     assert sorted(rows) == [D("2024-01-01"), D("2024-01-02"), D("2024-01-03")]
     assert (rows[D("2024-01-01")].token_balance, rows[D("2024-01-01")].quote_balance) == (100.0, 5.0)
@@ -172,3 +171,14 @@ def test_wide_net_flow_beyond_38_digits(spark):
     ])
     got = {r.address: r.amount for r in wide_ledger.wide_net_flow(ev).collect()}
     assert got == {b.A: "1", b.B: str(big - 1), b.ZERO: str(-big), b.C: "0"}
+
+
+def test_single_pass_pool_balances_match_per_asset_balances(pool_inputs):
+    ev, _ = pool_inputs
+    both = {r.day: (r.token_balance, r.quote_balance)
+            for r in pools.pool_balances(ev, b.POOL, b.TOKEN, b.QUOTE).collect()}
+    token = {r.day: r.balance for r in pools.pool_asset_balance(ev, b.POOL, b.TOKEN).collect()}
+    quote = {r.day: r.balance for r in pools.pool_asset_balance(ev, b.POOL, b.QUOTE).collect()}
+    assert {d: v[0] for d, v in both.items()} == token
+    assert {d: v[1] for d, v in both.items() if v[1] is not None} == {
+        d: q for d, q in quote.items() if d in token}

@@ -85,7 +85,40 @@ def pool_asset_balance(events: DataFrame, pool: str, asset: str,
     return balances.select("day", scale(F.col("balance"), decimals).alias("balance"))
 
 
-def pool_valuation(token_balance: DataFrame, quote_balance: DataFrame, price: DataFrame,
+def pool_balances(events: DataFrame, pool: str, token: str, quote: str,
+                  decimals: int = 18) -> DataFrame:
+    """Running balances of a token and its quote asset held at ``pool``, in one pass.
+
+    One row per day the token moved from or to the pool; ``quote_balance`` is
+    null on days the quote asset did not move there.  Both assets' movements
+    are aggregated per day in a single aggregate over the pool's transfers
+    (a self-transfer nets to zero), then running sums run over daily rows.
+    Columns: day, token_balance, quote_balance.
+    """
+    p, t, q = pool.lower(), token.lower(), quote.lower()
+    moves = events.where(F.col("token_address").isin(t, q)
+                         & ((F.col("from_address") == p) | (F.col("to_address") == p)))
+    zero = F.lit(0).cast(RAW_TYPE)
+    signed = ((F.when(F.col("to_address") == p, F.col("value_raw")).otherwise(zero)
+               - F.when(F.col("from_address") == p, F.col("value_raw")).otherwise(zero))
+              .cast(RAW_TYPE))
+    is_t, is_q = F.col("token_address") == t, F.col("token_address") == q
+    daily = moves.groupBy("day").agg(
+        F.sum(F.when(is_t, signed).otherwise(zero)).cast(RAW_TYPE).alias("t_flow"),
+        F.count(F.when(is_t, 1)).alias("t_moves"),
+        F.sum(F.when(is_q, signed).otherwise(zero)).cast(RAW_TYPE).alias("q_flow"),
+        F.count(F.when(is_q, 1)).alias("q_moves"))
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.select("day", "t_moves", "q_moves",
+                           F.sum("t_flow").over(w).cast(RAW_TYPE).alias("t_bal"),
+                           F.sum("q_flow").over(w).cast(RAW_TYPE).alias("q_bal"))
+    return (running.where(F.col("t_moves") > 0)
+            .select("day", scale(F.col("t_bal"), decimals).alias("token_balance"),
+                    F.when(F.col("q_moves") > 0, scale(F.col("q_bal"), decimals))
+                    .alias("quote_balance")))
+
+
+def pool_valuation(balances: DataFrame, price: DataFrame,
                    quote_prices: DataFrame | None = None) -> DataFrame:
     """Liquidity on each day the token moved at the pool, matched on exact days.
 
@@ -93,9 +126,7 @@ def pool_valuation(token_balance: DataFrame, quote_balance: DataFrame, price: Da
     side is valued in USD too.  Nothing is carried forward, so a day without
     a quote movement or a price has null liquidity.
     """
-    j = (token_balance.withColumnRenamed("balance", "token_balance")
-         .join(quote_balance.withColumnRenamed("balance", "quote_balance"), "day", "left")
-         .join(price, "day", "left"))
+    j = balances.join(price, "day", "left")
     quote_value = F.col("quote_balance")
     if quote_prices is not None:
         j = j.join(quote_prices, "day", "left")

@@ -259,12 +259,11 @@ def _pool_liquidity(spark: SparkSession, data_dir: str, venue: str, strict: bool
                     usd_quote: bool = False) -> DataFrame:
     s, pool, events = _pool_inputs(spark, data_dir, venue)
     p = s.params
-    token_bal = pools.pool_asset_balance(events, pool, s.token, p.decimals)
-    quote_bal = pools.pool_asset_balance(events, pool, s.quote, p.decimals)
+    balances = pools.pool_balances(events, pool, s.token, s.quote, p.decimals)
     price = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
                                       p.dust_raw, strict)
     quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol) if usd_quote else None
-    return pools.pool_valuation(token_bal, quote_bal, price, quote_prices)
+    return pools.pool_valuation(balances, price, quote_prices)
 
 
 def pool_valuation(spark: SparkSession, data_dir: str) -> DataFrame:

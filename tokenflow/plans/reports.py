@@ -47,9 +47,8 @@ def build_reports(spark: SparkSession, data_dir: str,
         reserves = pools.daily_reserves(syncs, pair, p.tvl_since[venue], p.decimals)
         out[f"pair_tvl_{venue}"] = pools.reserve_valuation(
             reserves, pricing.cross_price(ratio, quote_prices), quote_prices)
-        token_bal = pools.pool_asset_balance(events, pair, s.token, p.decimals)
-        quote_bal = pools.pool_asset_balance(events, pair, s.quote, p.decimals)
-        out[f"pool_liquidity_{venue}"] = pools.pool_valuation(token_bal, quote_bal, trade_price)
+        balances = pools.pool_balances(events, pair, s.token, s.quote, p.decimals)
+        out[f"pool_liquidity_{venue}"] = pools.pool_valuation(balances, trade_price)
     return out
 
 
