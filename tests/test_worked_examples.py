@@ -182,3 +182,16 @@ def test_single_pass_pool_balances_match_per_asset_balances(pool_inputs):
     assert {d: v[0] for d, v in both.items()} == token
     assert {d: v[1] for d, v in both.items() if v[1] is not None} == {
         d: q for d, q in quote.items() if d in token}
+
+
+def test_holder_bands_add_up_to_holder_count(spark, sf_dir):
+    from tokenflow.plans.context import Study
+
+    s = Study(spark, sf_dir)
+    events = s.token_events()
+    bands = ledger.holder_distribution(events, s.token, "2021-06-01", "2023-12-31")
+    per_day = {r.day: r.total for r in bands.groupBy("day").sum("holders")
+               .withColumnRenamed("sum(holders)", "total").collect()}
+    counts = {r.day: r.holders for r in
+              ledger.daily_holder_count(events, s.token, "2021-06-01", "2023-12-31").collect()}
+    assert per_day == counts

@@ -263,3 +263,39 @@ def ledger_reconciliation(events: DataFrame, token: str, start: str | dt.date,
         (F.coalesce(F.col("supply_raw"), F.lit(0)) == F.coalesce(F.col("held_raw"), F.lit(0)))
         .alias("matches"),
     )
+
+
+# Holder balance bands in whole tokens: [lower bound, label), ascending.
+DEFAULT_BANDS = ((0, "<1"), (1, "1-1k"), (1_000, "1k-1M"), (1_000_000, ">=1M"))
+
+
+def balance_band(balance_raw, decimals: int = 18, bands=DEFAULT_BANDS):
+    """Label of the band a positive raw balance falls in; null for zero or negative."""
+    expr = None
+    for lower, label in reversed(bands):
+        bound = F.lit(str(lower * 10 ** decimals)).cast(RAW_TYPE)
+        cond = (balance_raw >= bound) if lower > 0 else (balance_raw > 0)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def holder_distribution(events: DataFrame, token: str, start: str | dt.date,
+                        as_of: str | dt.date, decimals: int = 18, bands=DEFAULT_BANDS) -> DataFrame:
+    """Daily number of holders per balance band, over the calendar ``[start, as_of]``.
+
+    An address entering a band adds one to it and leaving takes one away; the
+    per-band counts are running sums of those changes spread over the
+    calendar, like :func:`daily_holder_count`.  Columns: day, band, holders.
+    """
+    balances = active_balances(events, token)
+    w = Window.partitionBy("address").orderBy("day")
+    banded = balances.select("address", "day", balance_band(F.col("balance"), decimals, bands)
+                             .alias("band"))
+    prev = F.lag("band").over(w)
+    moves = banded.select("day", "band", prev.alias("prev")).where(
+        ~F.col("band").eqNullSafe(F.col("prev")))
+    changes = moves.select("day", F.inline(F.array(
+        F.struct(F.col("band").alias("band"), F.lit(1).alias("delta")),
+        F.struct(F.col("prev").alias("band"), F.lit(-1).alias("delta"))))).where(
+        F.col("band").isNotNull())
+    return step_counts(changes, start, as_of, group=["band"]).select("day", "band", "holders")

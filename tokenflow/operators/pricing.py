@@ -145,3 +145,21 @@ def trade_price_all_tokens(trades: DataFrame, tokens: DataFrame, chain: str = "e
                      ).alias("price"))
     return (priced.where(F.col("price").isNotNull())
             .groupBy("token_address", "day").agg(F.avg("price").alias("price")))
+
+
+def daily_swap_volume(swaps: DataFrame, pair: str, quote_prices: DataFrame,
+                      decimals: int = 18) -> DataFrame:
+    """Daily traded amount of the pair's side-0 (quote) asset and its USD value.
+
+    Each swap's quote volume is what went in plus what came out on side 0,
+    summed exactly per day and scaled last; the USD value uses the day's mean
+    quote price (null without one).  Columns: day, quote_volume, volume_usd.
+    """
+    s = swaps.where(F.col("pair_address") == F.lit(pair.lower()))
+    daily = s.groupBy(utc_day("block_time").alias("day")).agg(
+        F.sum(F.col("amount0_in") + F.col("amount0_out")).cast("decimal(38,0)").alias("raw"))
+    volume = daily.select("day", (F.col("raw").cast("double") / F.lit(float(10 ** decimals)))
+                          .alias("quote_volume"))
+    return (volume.join(quote_prices, "day", "left")
+            .select("day", "quote_volume", (F.col("quote_volume") * F.col("quote_price"))
+                    .alias("volume_usd")))

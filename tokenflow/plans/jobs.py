@@ -507,3 +507,20 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.count(F.lit(1)).alias("rows"))
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+# ------------------------------------------------------------------ further reports
+
+
+def holder_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily holders of the studied token per balance band."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return ledger.holder_distribution(s.token_events(), s.token, p.holders_start, p.as_of, p.decimals)
+
+
+def pair_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quote-asset volume and its USD value for the studied uniswap pair."""
+    s = Study(spark, data_dir)
+    quote_prices = pricing.daily_quote_price(s.prices(), s.params.quote_symbol)
+    return pricing.daily_swap_volume(s.swaps(), _uniswap_pair(s), quote_prices, s.params.decimals)
