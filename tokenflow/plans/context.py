@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenflow.sources import cleaning
 from tokenflow.sources.lookups import resolve_pair, resolve_token
@@ -41,13 +42,20 @@ DEFAULT_PARAMS = ReportParams()
 
 
 class Study:
-    """Raw tables of one data folder plus the resolved studied assets."""
+    """Raw tables of one data folder plus the resolved studied assets.
+
+    With ``clean_dir`` (see :mod:`tokenflow.plans.warehouse`) the transfer,
+    swap, sync and trade events come from clean tables: already lower-case
+    and one row per event, so filters reach the Parquet scan and no
+    de-duplication shuffle runs.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 params: ReportParams = DEFAULT_PARAMS):
+                 params: ReportParams = DEFAULT_PARAMS, clean_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
+        self.clean_dir = clean_dir.rstrip("/") if clean_dir else None
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -64,26 +72,45 @@ class Study:
         """The venue's pair with the quote on side 0 and the token on side 1."""
         return resolve_pair(self.raw("pair_created"), venue, self.quote, self.token)
 
+    def clean(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.clean_dir}/{name}")
+
     # ---- cleaned inputs
+    def _clean_transfers(self) -> DataFrame:
+        return self.clean("token_transfers").drop("loaded_at")
+
     def token_events(self) -> DataFrame:
         """Events of the studied token only (filtered before de-duplication)."""
+        if self.clean_dir:
+            return self._clean_transfers().where(F.col("token_address") == self.token)
         return cleaning.transfer_events(self.raw("token_transfers"), token=self.token)
 
     def asset_events(self, assets: list[str]) -> DataFrame:
         """Transfer events of a few assets (filtered before de-duplication)."""
+        if self.clean_dir:
+            return self._clean_transfers().where(
+                F.col("token_address").isin([a.lower() for a in assets]))
         return cleaning.transfer_events(self.raw("token_transfers"), token=list(assets))
 
     def all_events(self) -> DataFrame:
         """Transfer events of every token (digit values only)."""
+        if self.clean_dir:
+            return self._clean_transfers()
         return cleaning.transfer_events(self.raw("token_transfers"))
 
     def swaps(self) -> DataFrame:
+        if self.clean_dir:
+            return self.clean("pair_swaps").drop("day")
         return cleaning.swap_events(self.raw("pair_swaps"))
 
     def syncs(self) -> DataFrame:
+        if self.clean_dir:
+            return self.clean("pair_syncs").drop("day")
         return cleaning.sync_events(self.raw("pair_syncs"))
 
     def trades(self) -> DataFrame:
+        if self.clean_dir:
+            return self.clean("dex_trades")
         return cleaning.trade_events(self.raw("dex_trades"))
 
     def prices(self) -> DataFrame:

@@ -23,11 +23,11 @@ REPORTS = ("supply_and_holders", "pair_tvl_uniswap", "pair_tvl_sushiswap",
            "pool_liquidity_uniswap", "pool_liquidity_sushiswap", "weighted_pool_balance")
 
 
-def build_reports(spark: SparkSession, data_dir: str,
-                  params: ReportParams = DEFAULT_PARAMS) -> dict[str, DataFrame]:
-    """Lazy DataFrames of the six reports over one data folder."""
+def build_reports(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS,
+                  clean_dir: str | None = None) -> dict[str, DataFrame]:
+    """Lazy DataFrames of the six reports over one data folder (and its clean tables)."""
     ensure_checkpoint_dir(spark)
-    s = Study(spark, data_dir, params)
+    s = Study(spark, data_dir, params, clean_dir)
     p = params
     events = s.asset_events([s.token, s.quote]).checkpoint()
     token_events = events.where(F.col("token_address") == s.token)
@@ -54,15 +54,18 @@ def build_reports(spark: SparkSession, data_dir: str,
 
 def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str,
                     as_of: str | dt.date | None = None,
-                    params: ReportParams = DEFAULT_PARAMS) -> dict[str, str]:
+                    params: ReportParams = DEFAULT_PARAMS,
+                    clean_dir: str | None = None) -> dict[str, str]:
     """Write the six reports for ``as_of`` (default: the parameters' date) as Parquet.
 
-    Returns the path of each written report table.
+    With ``clean_dir`` the event tables are read from ingested clean tables
+    (:func:`tokenflow.plans.warehouse.build_clean_tables`).  Returns the path
+    of each written report table.
     """
     if as_of is not None:
         params = dataclasses.replace(params, as_of=as_date(as_of))
     paths = {}
-    for name, df in build_reports(spark, data_dir, params).items():
+    for name, df in build_reports(spark, data_dir, params, clean_dir).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
