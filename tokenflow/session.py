@@ -63,3 +63,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 ** 2,
+                   max_partitions: int = 100_000) -> dict[str, str]:
+    """Starting shuffle and scan settings for a job reading ``input_bytes``.
+
+    Scan splits of ``partition_bytes``; initial shuffle partitions sized so a
+    partition holds about that much (at least twice the cores, at most
+    ``max_partitions`` to keep scheduling and shuffle-file counts sane), and
+    left to adaptive execution to coalesce small ones or split skewed ones.
+    """
+    shuffle = min(max_partitions, max(2 * cores, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
