@@ -57,20 +57,35 @@ class Study:
         self.params = params
         self.clean_dir = clean_dir.rstrip("/") if clean_dir else None
 
+    # Parameter lookups read small dimension tables; they are remembered per
+    # session and data folder so that a run of many jobs resolves each once.
+    _lookups: dict[tuple, str] = {}
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _remember(self, key: tuple, compute) -> str:
+        full = (self.spark.sparkContext.applicationId, self.data_dir) + key
+        if full not in Study._lookups:
+            Study._lookups[full] = compute()
+        return Study._lookups[full]
+
     @cached_property
     def token(self) -> str:
-        return resolve_token(self.raw("erc20_tokens"), self.params.token_symbol, self.params.chain)
+        p = self.params
+        return self._remember(("token", p.token_symbol, p.chain), lambda: resolve_token(
+            self.raw("erc20_tokens"), p.token_symbol, p.chain))
 
     @cached_property
     def quote(self) -> str:
-        return resolve_token(self.raw("erc20_tokens"), self.params.quote_symbol, self.params.chain)
+        p = self.params
+        return self._remember(("token", p.quote_symbol, p.chain), lambda: resolve_token(
+            self.raw("erc20_tokens"), p.quote_symbol, p.chain))
 
     def pair(self, venue: str) -> str:
         """The venue's pair with the quote on side 0 and the token on side 1."""
-        return resolve_pair(self.raw("pair_created"), venue, self.quote, self.token)
+        return self._remember(("pair", venue, self.quote, self.token), lambda: resolve_pair(
+            self.raw("pair_created"), venue, self.quote, self.token))
 
     def clean(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.clean_dir}/{name}")
