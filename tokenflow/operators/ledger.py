@@ -299,3 +299,38 @@ def holder_distribution(events: DataFrame, token: str, start: str | dt.date,
         F.struct(F.col("prev").alias("band"), F.lit(-1).alias("delta"))))).where(
         F.col("band").isNotNull())
     return step_counts(changes, start, as_of, group=["band"]).select("day", "band", "holders")
+
+
+def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of: str | dt.date,
+                      n: int = 10, excluded: DataFrame | None = None,
+                      decimals: int = 18) -> DataFrame:
+    """Daily share of the supply held by the ``n`` largest holders.
+
+    ``excluded`` (a DataFrame with an ``address`` column, such as the exchange
+    pairs) is left out of the ranking but still counts toward the supply.
+    Each day's ranking is a ``row_number() <= n`` filter, which Spark runs as
+    a partial top-n inside every task before the shuffle on day, so a day
+    ships at most ``n`` rows per task however many addresses hold the token.
+    The summed balance of the top ``n`` does not depend on how ties are broken.
+    Columns: day, top_holders, top_balance, supply, share (null unless the
+    supply is positive); only days with a counted holder have a row.
+    """
+    flows = daily_net_flow(signed_legs(events, token))
+    supply = cumulative_from_changes(supply_change_from_flows(flows), start, as_of)
+    ranked_flows = flows
+    if excluded is not None:
+        ranked_flows = flows.join(excluded.select("address").distinct(), "address", "left_anti")
+    held = validity_intervals(running_balance(ranked_flows), as_of).where(F.col("balance") > 0)
+    daily = forward_fill(held, start, as_of)
+    w = Window.partitionBy("day").orderBy(F.desc("balance"), F.asc("address"))
+    top = (daily.select("day", "balance", F.row_number().over(w).alias("rank"))
+           .where(F.col("rank") <= n))
+    summed = top.groupBy("day").agg(F.count("*").alias("top_holders"),
+                                    F.sum("balance").cast(RAW_TYPE).alias("top_raw"))
+    joined = summed.join(supply, "day", "left")
+    share = F.when(F.col("supply_raw") > 0,
+                   F.col("top_raw").cast("double") / F.col("supply_raw").cast("double"))
+    return joined.select("day", "top_holders",
+                         scale(F.col("top_raw"), decimals).alias("top_balance"),
+                         scale(F.col("supply_raw"), decimals).alias("supply"),
+                         share.alias("share"))

@@ -85,15 +85,12 @@ def pool_asset_balance(events: DataFrame, pool: str, asset: str,
     return balances.select("day", scale(F.col("balance"), decimals).alias("balance"))
 
 
-def pool_balances(events: DataFrame, pool: str, token: str, quote: str,
-                  decimals: int = 18) -> DataFrame:
-    """Running balances of a token and its quote asset held at ``pool``, in one pass.
+def _pool_running(events: DataFrame, pool: str, token: str, quote: str) -> DataFrame:
+    """Exact running balances of both assets at ``pool`` on each day either moved there.
 
-    One row per day the token moved from or to the pool; ``quote_balance`` is
-    null on days the quote asset did not move there.  Both assets' movements
-    are aggregated per day in a single aggregate over the pool's transfers
-    (a self-transfer nets to zero), then running sums run over daily rows.
-    Columns: day, token_balance, quote_balance.
+    Both assets' movements are aggregated per day in a single aggregate over
+    the pool's transfers (a self-transfer nets to zero), then running sums run
+    over daily rows.  Columns: day, t_moves, q_moves, t_bal, q_bal.
     """
     p, t, q = pool.lower(), token.lower(), quote.lower()
     moves = events.where(F.col("token_address").isin(t, q)
@@ -109,15 +106,65 @@ def pool_balances(events: DataFrame, pool: str, token: str, quote: str,
         F.sum(F.when(is_q, signed).otherwise(zero)).cast(RAW_TYPE).alias("q_flow"),
         F.count(F.when(is_q, 1)).alias("q_moves"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = daily.select("day", "t_moves", "q_moves",
-                           F.sum("t_flow").over(w).cast(RAW_TYPE).alias("t_bal"),
-                           F.sum("q_flow").over(w).cast(RAW_TYPE).alias("q_bal"))
+    return daily.select("day", "t_moves", "q_moves",
+                        F.sum("t_flow").over(w).cast(RAW_TYPE).alias("t_bal"),
+                        F.sum("q_flow").over(w).cast(RAW_TYPE).alias("q_bal"))
+
+
+def pool_balances(events: DataFrame, pool: str, token: str, quote: str,
+                  decimals: int = 18) -> DataFrame:
+    """Running balances of a token and its quote asset held at ``pool``, in one pass.
+
+    One row per day the token moved from or to the pool; ``quote_balance`` is
+    null on days the quote asset did not move there.
+    Columns: day, token_balance, quote_balance.
+    """
+    running = _pool_running(events, pool, token, quote)
     return (running.where(F.col("t_moves") > 0)
             .select("day", scale(F.col("t_bal"), decimals).alias("token_balance"),
                     F.when(F.col("q_moves") > 0, scale(F.col("q_bal"), decimals))
                     .alias("quote_balance")))
 
 
+def carry_forward(series: DataFrame, start: str | dt.date, as_of: str | dt.date) -> DataFrame:
+    """A series with one row per day, repeated on every calendar day in
+    ``[start, as_of]`` until its next row: each day gets the latest row at or
+    before it.  Days before the first row get nothing.
+
+    The window has no partition key, so ``series`` must be daily rows of one
+    asset or pool, whose number the calendar bounds.
+    """
+    nxt = F.coalesce(F.lead("day").over(Window.orderBy("day")),
+                     F.date_add(F.lit(as_date(as_of)), 1))
+    return expand_intervals(series.withColumn("next_day", nxt), start, as_of)
+
+
+def filled_pool_liquidity(events: DataFrame, pool: str, token: str, quote: str,
+                          token_prices: DataFrame, quote_prices: DataFrame,
+                          start: str | dt.date, as_of: str | dt.date,
+                          decimals: int = 18) -> DataFrame:
+    """Pool balances and USD liquidity on every calendar day in ``[start, as_of]``.
+
+    Unlike :func:`pool_valuation`, balances are carried over days without a
+    transfer at the pool and each side is valued with the latest known USD
+    price at or before the day (``token_prices``: day, price; ``quote_prices``:
+    day, quote_price).  Rows start on the first day either asset moved at the
+    pool; liquidity stays null until both prices are known.
+    Columns: day, token_balance, quote_balance, token_price, quote_price, liquidity.
+    """
+    balances = carry_forward(_pool_running(events, pool, token, quote)
+                             .select("day", "t_bal", "q_bal"), start, as_of)
+    tp = carry_forward(token_prices.where(F.col("price").isNotNull())
+                       .select("day", F.col("price").alias("token_price")), start, as_of)
+    qp = carry_forward(quote_prices.where(F.col("quote_price").isNotNull())
+                       .select("day", "quote_price"), start, as_of)
+    j = balances.join(tp, "day", "left").join(qp, "day", "left")
+    tb, qb = scale(F.col("t_bal"), decimals), scale(F.col("q_bal"), decimals)
+    return j.select("day", tb.alias("token_balance"), qb.alias("quote_balance"),
+                    "token_price", "quote_price",
+                    (tb * F.col("token_price") + qb * F.col("quote_price")).alias("liquidity"))
+
+
 def pool_valuation(balances: DataFrame, price: DataFrame,
                    quote_prices: DataFrame | None = None) -> DataFrame:
     """Liquidity on each day the token moved at the pool, matched on exact days.

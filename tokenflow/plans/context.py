@@ -36,6 +36,7 @@ class ReportParams:
     weighted_pool_start: dt.date = dt.date(2021, 7, 1)
     weighted_pool_label: str = "ORBT"
     all_tokens_start: dt.date = dt.date(2021, 1, 1)
+    top_holders: int = 10               # holders counted in the concentration report
 
 
 DEFAULT_PARAMS = ReportParams()

@@ -524,3 +524,23 @@ def pair_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     quote_prices = pricing.daily_quote_price(s.prices(), s.params.quote_symbol)
     return pricing.daily_swap_volume(s.swaps(), _uniswap_pair(s), quote_prices, s.params.decimals)
+
+
+def top_holders_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of the studied token's supply held by its largest holders, pairs excluded."""
+    s = Study(spark, data_dir)
+    p = s.params
+    pairs = s.pairs().select(F.col("pair_address").alias("address"))
+    return ledger.top_holders_share(s.token_events(), s.token, p.holders_start, p.as_of,
+                                    p.top_holders, pairs, p.decimals)
+
+
+def pool_liquidity_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniswap pair balances on every calendar day, both sides valued at the latest USD price."""
+    s, pool, events = _pool_inputs(spark, data_dir, "uniswap")
+    p = s.params
+    token_prices = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+                                             p.dust_raw)
+    quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
+    return pools.filled_pool_liquidity(events, pool, s.token, s.quote, token_prices, quote_prices,
+                                       p.holders_start, p.as_of, p.decimals)
