@@ -482,6 +482,20 @@ def stream_daily_reserves_all_pairs(spark: SparkSession, data_dir: str) -> DataF
     return streams.daily_reserves(spark, job)
 
 
+def stream_pair_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uniswap pair TVL report, maintained from the swap, reserve-update and price streams."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    p = s.params
+    job = streams.PairTvlJob(scratch_path(spark, "stream-pair_tvl"))
+    streams.run_pair_tvl(spark, table_path(data_dir, "pair_swaps"), table_path(data_dir, "pair_syncs"),
+                         table_path(data_dir, "minute_prices"), job, _uniswap_pair(s), s.pairs(),
+                         p.quote_symbol, p.tvl_since["uniswap"])
+    return streams.pair_tvl(spark, job, p.decimals)
+
+
 def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the supply and holders report year by year of deliveries; return the table."""
     from tokenflow.streaming.batches import delivery_cutoffs

@@ -49,10 +49,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     A cluster names a shared, fault-tolerant folder in ``spark.checkpoint.dir``
     and that value is always used.  A local session without the setting (a
-    test or a laptop run) gets a fresh temporary folder.
+    test or a laptop run) gets a fresh temporary folder; any other session
+    without it is an error, since a folder on one machine would not survive
+    the loss of that machine nor be visible to the executors.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder the executors can reach")
         current = tempfile.mkdtemp(prefix="tokenflow-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)

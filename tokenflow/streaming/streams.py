@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tokenflow.functions import wide
 from tokenflow.functions.amounts import RAW_TYPE, raw_amount_if_fits, scale
-from tokenflow.functions.dates import utc_day
-from tokenflow.operators import ledger, wide_ledger
+from tokenflow.functions.dates import utc_day, utc_midnight
+from tokenflow.operators import ledger, pools, pricing, wide_ledger
 from tokenflow.sources import cleaning
 from tokenflow.sources.tables import read_stream
 from tokenflow.streaming import storage
@@ -200,10 +200,15 @@ def trade_prices(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 
 def run_daily_reserves(spark: SparkSession, source: str, job: StreamJob, pairs: DataFrame,
-                       max_files: int | None = None) -> None:
-    """Maintain each registered pair's last reserves and update count per day."""
+                       max_files: int | None = None, since: str | dt.date | None = None) -> None:
+    """Maintain each registered pair's last reserves and update count per day.
+
+    With ``since``, only updates strictly after midnight UTC of that day count.
+    """
     raw = read_stream(spark, source, "pair_syncs", max_files)
     syncs = cleaning.sync_events(raw).join(pairs.select("pair_address"), "pair_address", "left_semi")
+    if since is not None:
+        syncs = syncs.where(F.col("block_time") > F.lit(utc_midnight(since)))
     last = F.max_by(F.struct("reserve0", "reserve1"), F.struct("block_number", "log_index"))
     daily = (syncs.groupBy("pair_address", utc_day("block_time").alias("day"))
              .agg(last.alias("last"), F.count(F.lit(1)).alias("updates"))
@@ -215,3 +220,77 @@ def daily_reserves(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Current last reserves per pair and day."""
     return storage.latest_rows(spark, job.changelog, ["pair_address", "day"]).select(
         "pair_address", "day", "reserve0", "reserve1", F.col("updates").cast("bigint"))
+
+
+# ------------------------------------------------------------ pair TVL
+
+
+@dataclass
+class PairTvlJob:
+    """The three streaming aggregates behind one pair's TVL report."""
+
+    root: str
+
+    def part(self, name: str) -> StreamJob:
+        return StreamJob(f"{self.root.rstrip('/')}/{name}")
+
+    @property
+    def ratios(self) -> StreamJob:
+        return self.part("ratios")
+
+    @property
+    def quote_prices(self) -> StreamJob:
+        return self.part("quote_prices")
+
+    @property
+    def reserves(self) -> StreamJob:
+        return self.part("reserves")
+
+
+def run_pair_tvl(spark: SparkSession, swaps_source: str, syncs_source: str,
+                 prices_source: str, job: PairTvlJob, pair: str, pairs: DataFrame,
+                 quote_symbol: str, since: str | dt.date, max_files: int | None = None) -> None:
+    """Maintain the daily inputs of one pair's TVL report from three streams.
+
+    * swaps: the distinct (day, ratio) pairs of the pair's swaps, kept as
+      streaming de-duplication state, then a per-day sum and count, so a
+      repeated swap never changes the unweighted mean;
+    * minute prices of the quote symbol: a per-day sum and count of every
+      row, repeats included, as in the batch mean;
+    * reserve updates after ``since``: the day's last reserves and its count
+      of updates (see :func:`run_daily_reserves`).
+
+    Each aggregate has its own checkpoint; re-running processes only new files.
+    """
+    raw_swaps = read_stream(spark, swaps_source, "pair_swaps", max_files)
+    ratios = pricing.swap_ratios(
+        raw_swaps.withColumn("pair_address", cleaning.norm_hex("pair_address")), pair)
+    _run(spark, ratios.groupBy("day").agg(F.sum("ratio").alias("ratio_sum"),
+                                          F.count("ratio").alias("ratio_count")), job.ratios)
+    raw_prices = read_stream(spark, prices_source, "minute_prices", max_files)
+    quote = (raw_prices.where((F.col("symbol") == quote_symbol) & F.col("price").isNotNull())
+             .groupBy(utc_day("minute").alias("day"))
+             .agg(F.sum("price").alias("price_sum"), F.count("price").alias("price_count")))
+    _run(spark, quote, job.quote_prices)
+    registry = pairs.where(F.col("pair_address") == pair.lower())
+    run_daily_reserves(spark, syncs_source, job.reserves, registry, max_files, since)
+
+
+def pair_tvl(spark: SparkSession, job: PairTvlJob, decimals: int = 18,
+             per_event: bool = True) -> DataFrame:
+    """The current TVL report from the maintained daily inputs.
+
+    The same columns and rows as the batch pair TVL report: with
+    ``per_event`` a day's row repeats once per reserve update.  Every input
+    here is one row per day, so the joins are small.
+    """
+    ratios = storage.latest_rows(spark, job.ratios.changelog, ["day"]).select(
+        "day", (F.col("ratio_sum") / F.col("ratio_count")).alias("ratio"))
+    quote = storage.latest_rows(spark, job.quote_prices.changelog, ["day"]).select(
+        "day", (F.col("price_sum") / F.col("price_count")).alias("quote_price"))
+    daily = storage.latest_rows(spark, job.reserves.changelog, ["pair_address", "day"])
+    if per_event:
+        daily = daily.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("updates").cast("int"))))
+    reserves = daily.select("day", scale(F.col("reserve0"), decimals).alias("quote_reserve"),
+                            scale(F.col("reserve1"), decimals).alias("token_reserve"))
+    return pools.reserve_valuation(reserves, pricing.cross_price(ratios, quote), quote)
