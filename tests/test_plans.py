@@ -33,3 +33,15 @@ def test_transfer_scan_reads_only_needed_columns(spark, tiny_dir):
     plan = _plan(catalog.JOBS["daily_mints"](spark, tiny_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("loaded_at" not in line for line in scan)
+
+
+def test_top_holders_limit_runs_before_the_day_shuffle(spark, tiny_dir):
+    """Each task keeps only the day's top rows before the shuffle on day, so a
+    day's shuffle volume is bounded by tasks times the top size, not holders."""
+    plan = _plan(catalog.JOBS["top_holders_share"](spark, tiny_dir))
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    final = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line]
+    assert partial and final
+    between = lines[final[0]:partial[0]]
+    assert any("Exchange hashpartitioning(day" in line for line in between)

@@ -322,7 +322,10 @@ def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of
         ranked_flows = flows.join(excluded.select("address").distinct(), "address", "left_anti")
     held = validity_intervals(running_balance(ranked_flows), as_of).where(F.col("balance") > 0)
     daily = forward_fill(held, start, as_of)
-    w = Window.partitionBy("day").orderBy(F.desc("balance"), F.asc("address"))
+    # The double leads the order so the sort can compare cheap key prefixes; the
+    # exact balance breaks the rare ties between doubles, keeping the ranking exact.
+    w = Window.partitionBy("day").orderBy(F.desc(F.col("balance").cast("double")),
+                                          F.desc("balance"), F.asc("address"))
     top = (daily.select("day", "balance", F.row_number().over(w).alias("rank"))
            .where(F.col("rank") <= n))
     summed = top.groupBy("day").agg(F.count("*").alias("top_holders"),
