@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
@@ -39,7 +40,10 @@ def test_top_holders_share_example(spark):
         round(150 / 230, 12), round(110 / 230, 12), round(110 / 180, 12), round(110 / 180, 12)]
 
 
-def test_top_holders_share_brute_force(spark):
+@pytest.mark.parametrize("candidates", [None, 3, 4, 1])
+def test_top_holders_share_brute_force(spark, candidates):
+    """Against a day-by-day recount; small candidate sets make the interval
+    pruning cut hard (or, below n, not at all)."""
     w = b.WHOLE
     rows = []
     for i in range(40):
@@ -50,7 +54,8 @@ def test_top_holders_share_brute_force(spark):
     rows.append((b.ts("2024-01-04"), b.TOKEN, b.addr(0x100), b.ZERO, 1 * w))
     events = _events(spark, rows)
     got = {r.day: r.top_balance for r in
-           ledger.top_holders_share(events, b.TOKEN, "2024-01-01", "2024-01-06", n=3).collect()}
+           ledger.top_holders_share(events, b.TOKEN, "2024-01-01", "2024-01-06", n=3,
+                                    candidates=candidates).collect()}
     balances: dict[str, int] = {}
     expected = {}
     ordered = sorted(rows, key=lambda r: r[0])

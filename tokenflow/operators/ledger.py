@@ -301,27 +301,68 @@ def holder_distribution(events: DataFrame, token: str, start: str | dt.date,
     return step_counts(changes, start, as_of, group=["band"]).select("day", "band", "holders")
 
 
+def _daily_floors(held: DataFrame, start: str | dt.date, as_of: str | dt.date, n: int,
+                  candidates: int) -> list[float]:
+    """A lower bound of each calendar day's ``n``-th largest balance, as doubles.
+
+    The bound is the ``n``-th largest balance that day among the
+    ``candidates`` addresses with the highest peak balance (0 where fewer than
+    ``n`` of them hold): those are real balances of that day, so the true
+    ``n``-th largest can only be higher.  Only the candidates are spread over
+    the calendar, and the result has one value per calendar day, so what
+    reaches the driver is bounded by the calendar, not by the data.
+    """
+    lo, hi = as_date(start), as_date(as_of)
+    floors = [0.0] * max(0, (hi - lo).days + 1)
+    peaks = held.groupBy("address").agg(F.max("balance").alias("peak"))
+    top = (peaks.orderBy(F.desc(F.col("peak").cast("double")), F.desc("peak"), F.asc("address"))
+           .limit(candidates).select("address"))
+    daily = forward_fill(held.join(top, "address", "left_semi"), lo, hi)
+    w = Window.partitionBy("day").orderBy(F.desc(F.col("balance").cast("double")))
+    nth = (daily.select("day", F.col("balance").cast("double").alias("b"),
+                        F.row_number().over(w).alias("rank"))
+           .where(F.col("rank") == n))
+    for row in nth.select("day", "b").collect():
+        floors[(row["day"] - lo).days] = row["b"]
+    return floors
+
+
 def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of: str | dt.date,
                       n: int = 10, excluded: DataFrame | None = None,
-                      decimals: int = 18) -> DataFrame:
+                      decimals: int = 18, candidates: int | None = None) -> DataFrame:
     """Daily share of the supply held by the ``n`` largest holders.
 
     ``excluded`` (a DataFrame with an ``address`` column, such as the exchange
     pairs) is left out of the ranking but still counts toward the supply.
-    Each day's ranking is a ``row_number() <= n`` filter, which Spark runs as
-    a partial top-n inside every task before the shuffle on day, so a day
-    ships at most ``n`` rows per task however many addresses hold the token.
-    The summed balance of the top ``n`` does not depend on how ties are broken.
-    Columns: day, top_holders, top_balance, supply, share (null unless the
-    supply is positive); only days with a counted holder have a row.
+
+    Balances are step functions (one interval per address and active day).
+    Before any interval is spread over its days, intervals whose balance is
+    below the smallest daily floor of their span (see :func:`_daily_floors`,
+    from ``candidates`` addresses, by default ``4 * n``) are dropped: on each
+    of their days at least ``n`` other addresses hold more, so they can never
+    rank.  What is spread over the calendar is then the large holders, not
+    every holder.  Each day's ranking is a ``row_number() <= n`` filter,
+    which Spark runs as a partial top-n inside every task before the shuffle
+    on day.  The summed balance of the top ``n`` does not depend on how ties
+    are broken.  Columns: day, top_holders, top_balance, supply, share (null
+    unless the supply is positive); only days with a counted holder have a row.
     """
+    lo_day, hi_day = as_date(start), as_date(as_of)
     flows = daily_net_flow(signed_legs(events, token))
     supply = cumulative_from_changes(supply_change_from_flows(flows), start, as_of)
     ranked_flows = flows
     if excluded is not None:
         ranked_flows = flows.join(excluded.select("address").distinct(), "address", "left_anti")
     held = validity_intervals(running_balance(ranked_flows), as_of).where(F.col("balance") > 0)
-    daily = forward_fill(held, start, as_of)
+    floors = _daily_floors(held, lo_day, hi_day, n, candidates or 4 * n)
+    lo = F.greatest(F.col("day"), F.lit(lo_day))
+    hi = F.least(F.date_sub(F.col("next_day"), 1), F.lit(hi_day))
+    span_floor = F.array_min(F.slice(F.array(*[F.lit(x) for x in floors]),
+                                     F.datediff(lo, F.lit(lo_day)) + 1, F.datediff(hi, lo) + 1))
+    # Rounding to double keeps order, so a balance at or above its exact floor passes.
+    contenders = (held.where(lo <= hi)
+                  .where(F.col("balance").cast("double") >= span_floor))
+    daily = forward_fill(contenders, start, as_of)
     # The double leads the order so the sort can compare cheap key prefixes; the
     # exact balance breaks the rare ties between doubles, keeping the ranking exact.
     w = Window.partitionBy("day").orderBy(F.desc(F.col("balance").cast("double")),
