@@ -103,3 +103,41 @@ def test_carry_forward_takes_latest_row_at_or_before_each_day(spark):
     assert [(r.day.day, r.v) for r in rows] == [(2, 1), (3, 1), (4, 1), (5, 2), (6, 2)]
     assert "next_day" not in pools.carry_forward(series, "2024-01-01", "2024-01-06").columns
     assert pools.carry_forward(series.where(F.lit(False)), "2024-01-01", "2024-01-06").count() == 0
+
+
+def test_paired_transfer_reserves_brute_force(spark):
+    """Repeated amounts across blocks of a day, both directions, unpaired and
+    zero-value movements, and one block with many movements, against listing
+    every pair."""
+    w = b.WHOLE
+    rows = []
+    for i in range(60):
+        day = f"2024-01-{1 + i % 3:02d}"
+        when = b.ts(day, hh=i % 4)
+        into = i % 5 != 0
+        src, dst = (b.A, b.POOL) if into else (b.POOL, b.B)
+        rows.append((when, b.TOKEN, src, dst, (i % 7) * w))
+        if i % 6 != 0:
+            rows.append((when, b.QUOTE, src, dst, (i % 4) * w))
+    hot = b.ts("2024-01-02", hh=22)
+    rows += [(hot, b.TOKEN, b.A, b.POOL, (k + 1) * w) for k in range(12)]
+    rows += [(hot, b.QUOTE, b.A, b.POOL, (k % 5) * w) for k in range(12)]
+    events = _events(spark, rows)
+    got = {r.day: (r.token_reserve, r.quote_reserve) for r in
+           pools.paired_transfer_reserves(events, b.POOL, b.TOKEN, b.QUOTE).collect()}
+
+    moves = {}
+    for when, token, src, dst, value in rows:
+        direction, amount = ("in", value) if dst == b.POOL else ("out", -value)
+        moves.setdefault((when, direction, token), set()).add(amount)
+    pairs = set()
+    for (when, direction, token), amounts in moves.items():
+        if token == b.TOKEN:
+            for q in moves.get((when, direction, b.QUOTE), ()):
+                pairs |= {(when.date(), t, q) for t in amounts}
+    expected, t_run, q_run = {}, 0, 0
+    for day in sorted({d for d, _, _ in pairs}):
+        t_run += sum(t for d, t, _ in pairs if d == day)
+        q_run += sum(q for d, _, q in pairs if d == day)
+        expected[day] = (t_run / w, q_run / w)
+    assert got == expected

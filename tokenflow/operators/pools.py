@@ -182,17 +182,45 @@ def pool_valuation(balances: DataFrame, price: DataFrame,
     return j.select("token_balance", "day", liquidity.alias("liquidity"), "quote_balance")
 
 
+_PAIR_GROUP = ["day", "block_time", "direction"]
+
+
+def _paired_side_total(mine: DataFrame, other: DataFrame, m: str) -> DataFrame:
+    """Per day, the sum of ``m`` over the distinct (``m``, other) pairs of the day.
+
+    ``mine`` and ``other`` hold distinct amounts per group (day, block time,
+    direction).  An amount found in one group only pairs with exactly that
+    group's distinct counterparts, so it adds ``amount * count`` and no pair
+    is built.  Only an amount repeated across groups of its day can meet the
+    same counterpart twice; for those amounts alone the pairs are listed and
+    made distinct.  Columns: day, ``m``.
+    """
+    counterparts = other.groupBy(*_PAIR_GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    groups = mine.groupBy("day", m).agg(F.count(F.lit(1)).alias("_groups"))
+    annotated = mine.join(groups, ["day", m])
+    once = (annotated.where(F.col("_groups") == 1).join(counterparts, _PAIR_GROUP)
+            .select("day", (F.col(m) * F.col("_n")).cast(RAW_TYPE).alias("_part")))
+    repeated = (annotated.where(F.col("_groups") > 1).drop("_groups")
+                .join(other, _PAIR_GROUP).drop("block_time", "direction").distinct()
+                .select("day", F.col(m).alias("_part")))
+    return (once.unionByName(repeated).groupBy("day")
+            .agg(F.sum("_part").cast(RAW_TYPE).alias(m)))
+
+
 def paired_transfer_reserves(events: DataFrame, pool: str, token: str, quote: str,
                              decimals: int = 18) -> DataFrame:
     """Pool reserves from token and quote transfers paired by timestamp and direction.
 
     Each transfer into the pool is signed +, out of it -.  Every token
-    movement is paired with every quote movement of the pool at the same
-    block time and direction; unpaired movements are lost.  Repeated
-    (day, token amount, quote amount) pairs count once, and the result is the
-    running sum of the remaining pairs through each day.  Movements are first
-    reduced to distinct amounts per (block time, direction), which bounds the
-    pairing to the distinct amounts of one block.
+    movement pairs with every quote movement of the pool at the same block
+    time and direction; unpaired movements are lost.  Repeated (day, token
+    amount, quote amount) pairs count once, and the result is the running sum
+    of the remaining pairs through each day.
+
+    The pairs are never listed group by group: the day's sums over distinct
+    pairs are counted from distinct amounts per group (see
+    :func:`_paired_side_total`), so a block with many movements costs its
+    movements, not their product.
     """
     p = pool.lower()
     moves = (events.where((F.col("from_address") == p) | (F.col("to_address") == p))
@@ -205,15 +233,14 @@ def paired_transfer_reserves(events: DataFrame, pool: str, token: str, quote: st
                                   F.when(F.col("from_address") == p, negate(F.col("value_raw")))
                                   .alias("amount"))))))
     moves = moves.where(F.col("amount").isNotNull())
+
     def side(asset: str, name: str) -> DataFrame:
         return (moves.where(F.col("token_address") == asset.lower())
-                .select("block_time", "day", "direction", F.col("amount").alias(name)).distinct())
+                .select(*_PAIR_GROUP, F.col("amount").alias(name)).distinct())
 
-    pairs = (side(token, "token_amount")
-             .join(side(quote, "quote_amount"), ["block_time", "day", "direction"])
-             .select("day", "token_amount", "quote_amount").distinct())
-    daily = pairs.groupBy("day").agg(F.sum("token_amount").cast(RAW_TYPE).alias("t"),
-                                     F.sum("quote_amount").cast(RAW_TYPE).alias("q"))
+    tokens, quotes = side(token, "t"), side(quote, "q")
+    daily = (_paired_side_total(tokens, quotes, "t")
+             .join(_paired_side_total(quotes, tokens, "q"), "day"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("day",
                         scale(F.sum("t").over(w).cast(RAW_TYPE), decimals).alias("token_reserve"),
