@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tokenflow.functions.amounts import RAW_TYPE, negate, scale
 from tokenflow.functions.dates import as_date, date_spine, expand_intervals
+from tokenflow.session import ensure_checkpoint_dir
 from tokenflow.sources.cleaning import ZERO_ADDRESS
 
 
@@ -344,8 +345,10 @@ def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of
     every holder.  Each day's ranking is a ``row_number() <= n`` filter,
     which Spark runs as a partial top-n inside every task before the shuffle
     on day.  The summed balance of the top ``n`` does not depend on how ties
-    are broken.  Columns: day, top_holders, top_balance, supply, share (null
-    unless the supply is positive); only days with a counted holder have a row.
+    are broken.  The intervals are checkpointed and the floors computed when
+    this function is called; the ranking itself stays lazy.
+    Columns: day, top_holders, top_balance, supply, share (null unless the
+    supply is positive); only days with a counted holder have a row.
     """
     lo_day, hi_day = as_date(start), as_date(as_of)
     flows = daily_net_flow(signed_legs(events, token))
@@ -354,6 +357,11 @@ def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of
     if excluded is not None:
         ranked_flows = flows.join(excluded.select("address").distinct(), "address", "left_anti")
     held = validity_intervals(running_balance(ranked_flows), as_of).where(F.col("balance") > 0)
+    # The intervals feed the floors and the ranking: they are written once to
+    # the shared checkpoint folder instead of being recomputed from the
+    # transfers, and a lost executor re-reads them rather than the lineage.
+    ensure_checkpoint_dir(held.sparkSession)
+    held = held.checkpoint()
     floors = _daily_floors(held, lo_day, hi_day, n, candidates or 4 * n)
     lo = F.greatest(F.col("day"), F.lit(lo_day))
     hi = F.least(F.date_sub(F.col("next_day"), 1), F.lit(hi_day))
