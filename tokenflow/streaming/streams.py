@@ -142,10 +142,9 @@ def holder_counts(spark: SparkSession, job: StreamJob, start: str | dt.date,
         Window.unboundedPreceding, Window.currentRow)
     running = flows.select("token_address", "address", "day",
                            *[F.sum(n).over(w).cast(RAW_TYPE).alias(n) for n in wide.LIMBS])
-    balances = wide.normalise(running)
     order = Window.partitionBy("token_address", "address").orderBy("day")
-    positive = wide.is_positive().cast("int")
-    changes = (balances.select("token_address", "day",
+    positive = wide.is_sum_positive().cast("int")
+    changes = (running.select("token_address", "day",
                                (positive - F.coalesce(F.lag(positive).over(order), F.lit(0)))
                                .alias("delta"))
                .where(F.col("delta") != 0))
