@@ -141,3 +141,36 @@ def test_paired_transfer_reserves_brute_force(spark):
         q_run += sum(q for d, _, q in pairs if d == day)
         expected[day] = (t_run / w, q_run / w)
     assert got == expected
+
+
+def test_token_holdings_by_venue_example(spark):
+    w = b.WHOLE
+    other_pair = b.addr(0x2001)
+    events = _events(spark, [
+        (b.ts("2024-01-02"), b.TOKEN, b.A, b.POOL, 10 * w),
+        (b.ts("2024-01-03"), b.TOKEN, b.POOL, other_pair, 4 * w),
+        (b.ts("2024-01-03"), b.QUOTE, b.A, b.POOL, 99 * w),
+    ])
+    pool_id = "0x" + "ab" * 32
+    snapshots = cleaning.snapshot_rows(b.snapshots(spark, [
+        ("2023-12-30", pool_id, b.TOKEN, "TKN", 50.0),
+        ("2024-01-03", pool_id, b.TOKEN, "TKN", 70.0),
+        ("2024-01-03", pool_id, b.TOKEN, "TKN", 60.0),
+        ("2024-01-02", pool_id, b.QUOTE, "WETH", 5.0),
+    ]))
+    prices = spark.createDataFrame(
+        [(D("2024-01-02"), 2.0), (D("2024-01-03"), None)], "day date, price double")
+    rows = pools.token_holdings_by_venue(events, {"first": b.POOL, "second": other_pair},
+                                         snapshots, b.TOKEN, prices, "2024-01-01", "2024-01-03")
+    got = sorted(tuple(r) for r in rows.collect())
+    # The pool snapshot from before the calendar seeds it; two snapshots on one
+    # day keep the larger; a transfer between the pairs moves both; a null
+    # price keeps the last known one.
+    assert got == [
+        (D("2024-01-01"), "weighted", pool_id, 50.0, None, None),
+        (D("2024-01-02"), "first", b.POOL, 10.0, 2.0, 20.0),
+        (D("2024-01-02"), "weighted", pool_id, 50.0, 2.0, 100.0),
+        (D("2024-01-03"), "first", b.POOL, 6.0, 2.0, 12.0),
+        (D("2024-01-03"), "second", other_pair, 4.0, 2.0, 8.0),
+        (D("2024-01-03"), "weighted", pool_id, 70.0, 2.0, 140.0),
+    ]

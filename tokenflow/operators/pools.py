@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenflow.functions.amounts import RAW_TYPE, negate, scale
 from tokenflow.functions.dates import as_date, expand_intervals, utc_day, utc_midnight
-from tokenflow.operators.ledger import daily_net_flow, running_balance, signed_legs
+from tokenflow.operators.ledger import daily_net_flow, running_balance, signed_legs, validity_intervals
 
 
 def _last_of_day(syncs: DataFrame, keys: list[str]) -> DataFrame:
@@ -292,3 +292,41 @@ def weighted_pool_balance(snapshots: DataFrame, token: str, label: str,
     labelled = label_snapshots(snapshots, token, label, start, pool_ids)
     return (gap_filled_balances(labelled, ["pool_id", "symbol"], start, as_of)
             .select("day", "pool_id", "symbol", "balance").orderBy("day"))
+
+
+def token_holdings_by_venue(events: DataFrame, pairs: dict[str, str], snapshots: DataFrame,
+                            token: str, token_prices: DataFrame, start: str | dt.date,
+                            as_of: str | dt.date, decimals: int = 18) -> DataFrame:
+    """Daily balance and USD value of ``token`` held in each liquidity venue.
+
+    ``pairs`` maps a venue name to its pair address; the pairs' balances are
+    rebuilt from transfers in one pass (a transfer between two pairs moves
+    both) and carried over days without a transfer.  Every weighted pool
+    whose snapshots hold the token is a ``weighted`` venue, its latest
+    snapshot carried forward (earlier snapshots seed the calendar).  Values
+    use the latest known token price (``token_prices``: day, price) at or
+    before the day.  Rows cover ``[start, as_of]`` from each holder's first
+    balance on.  Columns: day, venue, holder, token_balance, token_price,
+    value_usd.
+    """
+    venues = {address.lower(): venue for venue, address in pairs.items()}
+    addresses = list(venues)
+    venue_of = F.create_map(*[F.lit(x) for a, v in venues.items() for x in (a, v)])
+    touching = events.where(F.col("from_address").isin(addresses)
+                            | F.col("to_address").isin(addresses))
+    legs = signed_legs(touching, token).where(F.col("address").isin(addresses))
+    intervals = validity_intervals(running_balance(daily_net_flow(legs), keys=["address"]),
+                                   as_of, keys=["address"])
+    pair_rows = expand_intervals(intervals, start, as_of).select(
+        "day", venue_of[F.col("address")].alias("venue"), F.col("address").alias("holder"),
+        scale(F.col("balance"), decimals).alias("token_balance"))
+    held = snapshots.where(F.col("token_address") == F.lit(token.lower())).select(
+        "day", "pool_id", F.col("token_balance").alias("balance"))
+    pool_rows = gap_filled_balances(held, ["pool_id"], start, as_of).select(
+        "day", F.lit("weighted").alias("venue"), F.col("pool_id").alias("holder"),
+        F.col("balance").alias("token_balance"))
+    prices = carry_forward(token_prices.where(F.col("price").isNotNull())
+                           .select("day", F.col("price").alias("token_price")), start, as_of)
+    return (pair_rows.unionByName(pool_rows).join(prices, "day", "left")
+            .select("day", "venue", "holder", "token_balance", "token_price",
+                    (F.col("token_balance") * F.col("token_price")).alias("value_usd")))

@@ -558,3 +558,14 @@ def pool_liquidity_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame
     quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
     return pools.filled_pool_liquidity(events, pool, s.token, s.quote, token_prices, quote_prices,
                                        p.holders_start, p.as_of, p.decimals)
+
+
+def token_holdings_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balance and USD value of the studied token in each exchange pair and weighted pool."""
+    s = Study(spark, data_dir)
+    p = s.params
+    pairs = {venue: s.pair(venue) for venue in ("uniswap", "sushiswap")}
+    token_prices = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+                                             p.dust_raw)
+    return pools.token_holdings_by_venue(s.token_events(), pairs, s.snapshots(), s.token,
+                                         token_prices, p.holders_start, p.as_of, p.decimals)
