@@ -174,3 +174,21 @@ def test_token_holdings_by_venue_example(spark):
         (D("2024-01-03"), "second", other_pair, 4.0, 2.0, 8.0),
         (D("2024-01-03"), "weighted", pool_id, 70.0, 2.0, 140.0),
     ]
+
+
+def test_holder_churn_example(spark):
+    w = b.WHOLE
+    events = _events(spark, [
+        (b.ts("2023-12-31"), b.TOKEN, b.ZERO, b.A, 100 * w),
+        (b.ts("2024-01-02"), b.TOKEN, b.A, b.B, 40 * w),
+        (b.ts("2024-01-02"), b.TOKEN, b.B, b.B, 5 * w),
+        (b.ts("2024-01-03"), b.TOKEN, b.B, b.A, 40 * w),
+        (b.ts("2024-01-04"), b.TOKEN, b.A, b.ZERO, 100 * w),
+        (b.ts("2024-01-06"), b.TOKEN, b.ZERO, b.C, 7 * w),
+        (b.ts("2024-01-06"), b.OTHER, b.ZERO, b.D, 1 * w),
+    ])
+    rows = ledger.holder_churn(events, b.TOKEN, "2024-01-01", "2024-01-07").orderBy("day").collect()
+    # A became a holder before the calendar; the self-transfer changes nothing.
+    assert [(r.day.day, r.new_holders, r.lost_holders, r.holders) for r in rows] == [
+        (1, 0, 0, 1), (2, 1, 0, 2), (3, 0, 1, 1), (4, 0, 1, 0), (5, 0, 0, 0), (6, 1, 0, 1),
+        (7, 0, 0, 1)]

@@ -386,3 +386,26 @@ def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of
                          scale(F.col("top_raw"), decimals).alias("top_balance"),
                          scale(F.col("supply_raw"), decimals).alias("supply"),
                          share.alias("share"))
+
+
+def holder_churn(events: DataFrame, token: str, start: str | dt.date,
+                 as_of: str | dt.date) -> DataFrame:
+    """Per calendar day: addresses that start holding, that stop, and the holders at day's end.
+
+    Built from the same status changes as :func:`daily_holder_count`, so the
+    work is proportional to changes, not to holders times days.  Every
+    calendar day has a row (zeros on quiet days).
+    Columns: day, new_holders, lost_holders, holders.
+    """
+    changes = holder_transitions(active_balances(events, token))
+    lo, hi = F.lit(as_date(start)), F.lit(as_date(as_of))
+    daily = (changes.where(F.col("day").between(lo, hi)).groupBy("day")
+             .agg(F.count(F.when(F.col("delta") > 0, 1)).alias("new_holders"),
+                  F.count(F.when(F.col("delta") < 0, 1)).alias("lost_holders")))
+    holders = step_counts(changes, start, as_of)
+    spine = date_spine(events.sparkSession, start, as_of)
+    zero = F.lit(0).cast("bigint")
+    return (spine.join(daily, "day", "left").join(holders, "day", "left")
+            .select("day", F.coalesce("new_holders", zero).alias("new_holders"),
+                    F.coalesce("lost_holders", zero).alias("lost_holders"),
+                    F.coalesce("holders", zero).alias("holders")))

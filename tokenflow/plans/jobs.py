@@ -569,3 +569,10 @@ def token_holdings_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
                                              p.dust_raw)
     return pools.token_holdings_by_venue(s.token_events(), pairs, s.snapshots(), s.token,
                                          token_prices, p.holders_start, p.as_of, p.decimals)
+
+
+def holder_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily numbers of new and lost holders of the studied token, and its holders."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return ledger.holder_churn(s.token_events(), s.token, p.holders_start, p.as_of)
