@@ -192,3 +192,31 @@ def test_holder_churn_example(spark):
     assert [(r.day.day, r.new_holders, r.lost_holders, r.holders) for r in rows] == [
         (1, 0, 0, 1), (2, 1, 0, 2), (3, 0, 1, 1), (4, 0, 1, 0), (5, 0, 0, 0), (6, 1, 0, 1),
         (7, 0, 0, 1)]
+
+
+def test_weighted_pool_tvl_example(spark):
+    pool, other_pool = "0x" + "ab" * 32, "0x" + "cd" * 32
+    snapshots = cleaning.snapshot_rows(b.snapshots(spark, [
+        ("2024-01-01", pool, b.TOKEN, "TKN", 10.0),
+        ("2024-01-01", pool, b.QUOTE, "WETH", 2.0),
+        ("2024-01-02", pool, b.OTHER, "OTH", 5.0),
+        ("2024-01-03", pool, b.TOKEN, "TKN", 20.0),
+        ("2024-01-01", other_pool, b.QUOTE, "WETH", 99.0),
+    ]))
+    minute = b.ts
+    prices = spark.createDataFrame([
+        (minute("2023-12-31"), "ethereum", b.TOKEN.upper().replace("0X", "0x"), "TKN", 18, 1.0),
+        (minute("2024-01-02", hh=1), "ethereum", b.QUOTE, "WETH", 18, 100.0),
+        (minute("2024-01-02", hh=2), "ethereum", b.QUOTE, "WETH", 18, 200.0),
+        (minute("2024-01-03"), "ethereum", b.TOKEN, "TKN", 18, None),
+    ], "minute timestamp, blockchain string, contract_address string, symbol string, "
+       "decimals int, price double")
+    rows = pools.weighted_pool_tvl(snapshots, prices, b.TOKEN, "2024-01-01", "2024-01-03")
+    got = sorted(tuple(r) for r in rows.collect())
+    # The pool without the token is left out; OTH has no price; the token's
+    # price comes from before the calendar; WETH is the day's mean from day 2.
+    assert got == [
+        (D("2024-01-01"), pool, 2, 1, 10.0),
+        (D("2024-01-02"), pool, 3, 2, 10.0 + 2.0 * 150.0),
+        (D("2024-01-03"), pool, 3, 2, 20.0 + 2.0 * 150.0),
+    ]

@@ -330,3 +330,34 @@ def token_holdings_by_venue(events: DataFrame, pairs: dict[str, str], snapshots:
     return (pair_rows.unionByName(pool_rows).join(prices, "day", "left")
             .select("day", "venue", "holder", "token_balance", "token_price",
                     (F.col("token_balance") * F.col("token_price")).alias("value_usd")))
+
+
+def weighted_pool_tvl(snapshots: DataFrame, prices: DataFrame, token: str,
+                      start: str | dt.date, as_of: str | dt.date) -> DataFrame:
+    """Daily USD value of every weighted pool whose snapshots hold ``token``.
+
+    Each asset of such a pool keeps its latest snapshot balance (see
+    :func:`gap_filled_balances`) and is valued at the latest daily mean
+    minute price of its contract on the pool's chain, at or before the day
+    (earlier days seed the calendar).  Everything joined is one row per day
+    and asset, so the joins are small and keyed.
+    Columns: day, pool_id, assets, priced_assets, tvl_usd (the sum over
+    assets with both a balance and a price; null when there is none).
+    """
+    holding = snapshots.where(F.col("token_address") == F.lit(token.lower())).select("pool_id")
+    held = (snapshots.join(holding.distinct(), "pool_id", "left_semi")
+            .select("day", "blockchain", "pool_id", "token_address",
+                    F.col("token_balance").alias("balance")))
+    filled = gap_filled_balances(held, ["blockchain", "pool_id", "token_address"], start, as_of)
+    daily_prices = (prices.where(F.col("price").isNotNull())
+                    .groupBy(utc_day("minute").alias("day"), "blockchain",
+                             F.lower("contract_address").alias("token_address"))
+                    .agg(F.avg("price").alias("price")))
+    latest = expand_intervals(validity_intervals(daily_prices, as_of,
+                                                 keys=["blockchain", "token_address"]),
+                              start, as_of)
+    value = F.col("balance") * F.col("price")
+    return (filled.join(latest, ["day", "blockchain", "token_address"], "left")
+            .groupBy("day", "pool_id")
+            .agg(F.count(F.lit(1)).alias("assets"), F.count(value).alias("priced_assets"),
+                 F.sum(value).alias("tvl_usd")))

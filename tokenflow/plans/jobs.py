@@ -576,3 +576,11 @@ def holder_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     p = s.params
     return ledger.holder_churn(s.token_events(), s.token, p.holders_start, p.as_of)
+
+
+def weighted_pool_tvl_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily USD value of all assets in the weighted pools that hold the studied token."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return pools.weighted_pool_tvl(s.snapshots(), s.prices(), s.token, p.weighted_pool_start,
+                                   p.as_of)
