@@ -350,8 +350,15 @@ def top_holders_share(events: DataFrame, token: str, start: str | dt.date, as_of
     Columns: day, top_holders, top_balance, supply, share (null unless the
     supply is positive); only days with a counted holder have a row.
     """
-    lo_day, hi_day = as_date(start), as_date(as_of)
     flows = daily_net_flow(signed_legs(events, token))
+    return top_holders_from_flows(flows, start, as_of, n, excluded, decimals, candidates)
+
+
+def top_holders_from_flows(flows: DataFrame, start: str | dt.date, as_of: str | dt.date,
+                           n: int = 10, excluded: DataFrame | None = None,
+                           decimals: int = 18, candidates: int | None = None) -> DataFrame:
+    """:func:`top_holders_share` from daily net flows (address, day, amount) of one token."""
+    lo_day, hi_day = as_date(start), as_date(as_of)
     supply = cumulative_from_changes(supply_change_from_flows(flows), start, as_of)
     ranked_flows = flows
     if excluded is not None:

@@ -496,6 +496,20 @@ def stream_pair_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.pair_tvl(spark, job, p.decimals)
 
 
+def stream_top_holders_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-holders concentration report from flows maintained by the transfer stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    p = s.params
+    job = _stream_job(spark, "token_flows")
+    streams.run_token_flows(spark, table_path(data_dir, "token_transfers"), job, s.token)
+    pairs = s.pairs().select(F.col("pair_address").alias("address"))
+    return ledger.top_holders_from_flows(streams.token_flows(spark, job), p.holders_start, p.as_of,
+                                         p.top_holders, pairs, p.decimals)
+
+
 def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the supply and holders report year by year of deliveries; return the table."""
     from tokenflow.streaming.batches import delivery_cutoffs

@@ -221,6 +221,28 @@ def daily_reserves(spark: SparkSession, job: StreamJob) -> DataFrame:
         "pair_address", "day", "reserve0", "reserve1", F.col("updates").cast("bigint"))
 
 
+# ------------------------------------------------------------ one token's flows
+
+
+def run_token_flows(spark: SparkSession, source: str, job: StreamJob, token: str,
+                    max_files: int | None = None) -> None:
+    """Maintain exact net flows per (address, day) of one token from the transfer stream.
+
+    Repeated events are dropped with de-duplication state; a late transfer
+    updates the flows of its own day.
+    """
+    events = (_transfer_stream(spark, source, max_files)
+              .where(F.col("token_address") == token.lower())
+              .dropDuplicates(["tx_hash", "log_index"])
+              .withColumn("value_raw", raw_amount_if_fits(F.col("value"))))
+    _run(spark, ledger.daily_net_flow(ledger.signed_legs(events, token)), job)
+
+
+def token_flows(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """Current daily net flows: day, address, token_address, amount."""
+    return storage.latest_rows(spark, job.changelog, ["day", "address", "token_address"])
+
+
 # ------------------------------------------------------------ pair TVL
 
 
