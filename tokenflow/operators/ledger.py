@@ -404,13 +404,19 @@ def holder_churn(events: DataFrame, token: str, start: str | dt.date,
     calendar day has a row (zeros on quiet days).
     Columns: day, new_holders, lost_holders, holders.
     """
-    changes = holder_transitions(active_balances(events, token))
+    return holder_churn_from_flows(daily_net_flow(signed_legs(events, token)), start, as_of)
+
+
+def holder_churn_from_flows(flows: DataFrame, start: str | dt.date,
+                            as_of: str | dt.date) -> DataFrame:
+    """:func:`holder_churn` from daily net flows (address, day, amount) of one token."""
+    changes = holder_transitions(running_balance(flows))
     lo, hi = F.lit(as_date(start)), F.lit(as_date(as_of))
     daily = (changes.where(F.col("day").between(lo, hi)).groupBy("day")
              .agg(F.count(F.when(F.col("delta") > 0, 1)).alias("new_holders"),
                   F.count(F.when(F.col("delta") < 0, 1)).alias("lost_holders")))
     holders = step_counts(changes, start, as_of)
-    spine = date_spine(events.sparkSession, start, as_of)
+    spine = date_spine(flows.sparkSession, start, as_of)
     zero = F.lit(0).cast("bigint")
     return (spine.join(daily, "day", "left").join(holders, "day", "left")
             .select("day", F.coalesce("new_holders", zero).alias("new_holders"),

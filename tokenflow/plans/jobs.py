@@ -510,6 +510,18 @@ def stream_top_holders_share(spark: SparkSession, data_dir: str) -> DataFrame:
                                          p.top_holders, pairs, p.decimals)
 
 
+def stream_holder_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new and lost holders of the studied token from flows maintained by the transfer stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import streams
+
+    s = Study(spark, data_dir)
+    p = s.params
+    job = _stream_job(spark, "token_flows")
+    streams.run_token_flows(spark, table_path(data_dir, "token_transfers"), job, s.token)
+    return ledger.holder_churn_from_flows(streams.token_flows(spark, job), p.holders_start, p.as_of)
+
+
 def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the supply and holders report year by year of deliveries; return the table."""
     from tokenflow.streaming.batches import delivery_cutoffs
