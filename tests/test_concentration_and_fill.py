@@ -220,3 +220,21 @@ def test_weighted_pool_tvl_example(spark):
         (D("2024-01-02"), pool, 3, 2, 10.0 + 2.0 * 150.0),
         (D("2024-01-03"), pool, 3, 2, 20.0 + 2.0 * 150.0),
     ]
+
+
+def test_holder_cohorts_example(spark):
+    w = b.WHOLE
+    events = _events(spark, [
+        (b.ts("2023-12-31"), b.TOKEN, b.ZERO, b.A, 100 * w),
+        (b.ts("2024-01-02"), b.TOKEN, b.A, b.B, 40 * w),
+        (b.ts("2024-01-03"), b.TOKEN, b.B, b.A, 40 * w),
+        (b.ts("2024-01-04"), b.TOKEN, b.A, b.ZERO, 100 * w),
+        (b.ts("2024-01-06"), b.TOKEN, b.ZERO, b.C, 7 * w),
+        (b.ts("2024-01-07"), b.TOKEN, b.ZERO, b.A, 1 * w),
+    ])
+    rows = ledger.holder_cohorts(events, b.TOKEN, "2024-01-01", "2024-01-07").collect()
+    got = sorted((r.day.day, r.cohort.isoformat(), r.holders) for r in rows)
+    # A joined in December, left on the 4th and came back on the 7th, still in December's cohort.
+    assert got == [
+        (1, "2023-12-01", 1), (2, "2023-12-01", 1), (2, "2024-01-01", 1), (3, "2023-12-01", 1),
+        (6, "2024-01-01", 1), (7, "2023-12-01", 1), (7, "2024-01-01", 1)]

@@ -422,3 +422,23 @@ def holder_churn_from_flows(flows: DataFrame, start: str | dt.date,
             .select("day", F.coalesce("new_holders", zero).alias("new_holders"),
                     F.coalesce("lost_holders", zero).alias("lost_holders"),
                     F.coalesce("holders", zero).alias("holders")))
+
+
+def holder_cohorts(events: DataFrame, token: str, start: str | dt.date,
+                   as_of: str | dt.date) -> DataFrame:
+    """Holders grouped by the month they first held, counted on every calendar day.
+
+    An address's cohort is the first day of the month in which its balance
+    first turned positive (before ``start`` included).  Its status changes
+    are counted per cohort like :func:`daily_holder_count`, so the work is
+    proportional to changes, not to holders times days.  A cohort has a row
+    on each day it has a holder.  Columns: day, cohort, holders.
+    """
+    balances = active_balances(events, token)
+    w = Window.partitionBy("address").orderBy("day")
+    positive = (F.col("balance") > 0).cast("int")
+    delta = positive - F.coalesce(F.lag(positive).over(w), F.lit(0))
+    marked = balances.select("address", "day", delta.alias("delta")).where(F.col("delta") != 0)
+    first = F.min(F.when(F.col("delta") > 0, F.col("day"))).over(Window.partitionBy("address"))
+    changes = marked.select("day", "delta", F.trunc(first, "month").alias("cohort"))
+    return step_counts(changes, start, as_of, group=["cohort"]).select("day", "cohort", "holders")

@@ -610,3 +610,10 @@ def weighted_pool_tvl_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     p = s.params
     return pools.weighted_pool_tvl(s.snapshots(), s.prices(), s.token, p.weighted_pool_start,
                                    p.as_of)
+
+
+def holder_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily holders of the studied token by the month they first held it."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return ledger.holder_cohorts(s.token_events(), s.token, p.holders_start, p.as_of)
