@@ -238,3 +238,39 @@ def test_holder_cohorts_example(spark):
     assert got == [
         (1, "2023-12-01", 1), (2, "2023-12-01", 1), (2, "2024-01-01", 1), (3, "2023-12-01", 1),
         (6, "2024-01-01", 1), (7, "2023-12-01", 1), (7, "2024-01-01", 1)]
+
+
+def test_supply_and_holders_with_a_hot_address_brute_force(spark):
+    """One router address on a third of all transfers, both directions and to itself."""
+    w = b.WHOLE
+    router = b.addr(0x7777)
+    rows = [(b.ts("2024-01-01"), b.TOKEN, b.ZERO, b.addr(0x300 + k), 50 * w) for k in range(9)]
+    for i in range(90):
+        day = f"2024-01-{2 + i % 6:02d}"
+        user = b.addr(0x300 + i % 9)
+        if i % 3 == 0:
+            src, dst = (user, router) if i % 2 == 0 else (router, user)
+            if i % 9 == 0:
+                src = dst = router
+        else:
+            src, dst = user, b.addr(0x300 + (i * 5) % 9)
+        rows.append((b.ts(day, hh=i % 24), b.TOKEN, src, dst, (1 + i % 4) * w))
+    rows.append((b.ts("2024-01-05"), b.TOKEN, b.addr(0x301), b.ZERO, 3 * w))
+    events = _events(spark, rows)
+    got = {r.day: (r.holders, r.supply) for r in
+           ledger.supply_and_holders(events, b.TOKEN, "2024-01-01", "2024-01-08").collect()}
+
+    balances: dict[str, int] = {}
+    supply = 0
+    expected = {}
+    for k in range(8):
+        day = D("2024-01-01") + dt.timedelta(days=k)
+        for when, _, src, dst, value in sorted(rows, key=lambda r: r[0]):
+            if when.date() == day:
+                balances[src] = balances.get(src, 0) - value
+                balances[dst] = balances.get(dst, 0) + value
+                supply += value if src == b.ZERO else -value if dst == b.ZERO else 0
+        holders = sum(1 for v in balances.values() if v > 0)
+        if holders:
+            expected[day] = (holders, supply / w)
+    assert got == expected
