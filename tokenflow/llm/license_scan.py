@@ -13,55 +13,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenflow.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS
+from tokenflow.llm.tables import saved
 
 # Spellings that make no difference to a licence, and the one used here.
 EQUIVALENT_WORDS = {
-    "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
-    "authorisation": "authorization", "authorised": "authorized", "centre": "center", "copyright owner": "copyright holder",
-    "favour": "favor", "fulfil": "fulfill", "initialise": "initialize", "judgement": "judgment", "labelling": "labeling",
-    "licence": "license", "licenced": "licensed", "non commercial": "noncommercial",
-    "non infringement": "noninfringement", "organisation": "organization", "per cent": "percent", "programme": "program",
-    "recognised": "recognized", "sub license": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
+    "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
+    "copyright owner": "copyright holder", "fulfil ": "fulfill ", "judgement": "judgment", "licence": "license",
+    "non-commercial": "noncommercial", "non-infringement": "noninfringement", "organisation": "organization",
+    "per cent": "percent", "sub-license": "sublicense", "whilst": "while", "wilful": "willful",
 }
 COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|<?\d{4}|\[y|<y)|\(c\)\s*\d{4}|©|all rights reserved\W*$).*$"
 
 
-def canonical(text: Column) -> Column:
-    """The text in lower case, words separated by one space, without copyright
-    lines and with one spelling of equivalent words."""
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " "))
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in lower case and with one spelling of equivalent
+    words; words are separated by one space, and copyright lines are empty."""
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     for variant, usual in EQUIVALENT_WORDS.items():
-        words = F.replace(words, F.lit(variant), F.lit(usual))
-    return words
+        plain = F.replace(plain, F.lit(variant), F.lit(usual))
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+
+
+def joined(lines: Column) -> Column:
+    """The canonical text, whatever its line breaks were."""
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``digest`` of the known licence texts and notices."""
+    """``license_id``, ``digest`` and ``size`` (characters of the canonical
+    text) of the known licence texts and notices."""
     rows = [(key, text) for key, text in LICENSE_TEXTS.items()]
-    rows += [(key, f"{name} {LICENSE_TEXTS[key]}") for key, names in LICENSE_NAMES.items() if key in LICENSE_TEXTS for name in names]
+    rows += [(key, f"{name}\n{LICENSE_TEXTS[key]}") for key, names in LICENSE_NAMES.items() if key in LICENSE_TEXTS for name in names]
     rows += [(key, opening + name) for key, names in LICENSE_NAMES.items() for name in names for opening in NOTICE_OPENINGS]
-    texts = spark.createDataFrame(rows, "license_id string, text string")
-    return (texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license_id")
-            .groupBy("digest").agg(F.min("license_id").alias("license_id")))
+    texts = spark.createDataFrame(rows, "license_id string, text string").select("license_id", joined(canonical_lines(F.col("text"))).alias("text"))
+    return (texts.groupBy(F.sha2("text", 256).alias("digest"))
+            .agg(F.min("license_id").alias("license_id"), F.first(F.length("text")).alias("size")))
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     """Find documents that are a licence, and licence notices in documents.
 
-    ``licenses`` has one ``license_id`` per canonical ``digest``.  Returns one
-    row per input row: ``doc_id``, ``digest`` of the canonical text,
-    ``license_id`` if the whole text is a known licence, and ``notices``, the
-    sorted distinct licences that a line of the text names (empty if none).
+    ``licenses`` is a register like ``known_licenses``.  Returns one row per
+    input row: ``doc_id``, ``digest`` of the canonical text, ``license_id`` if
+    the whole text is a known licence, and ``notices``, the sorted distinct
+    licences that a line of the text names (empty if none).
 
-    A null text is an empty one and matches nothing.  Rows that repeat an id
-    are matched by id and text; a row without an id can match as a whole but
-    has no notices.  Other columns are ignored.
+    A null text is an empty one and matches nothing.  Ids may be null or
+    repeat; other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    lines = (texts.filter("doc_id IS NOT NULL")
-             .select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line")))
-    notices = (lines.filter(F.length("line") > 0).select("doc_id", "text_hash", F.sha2(canonical(F.col("line")), 256).alias("digest"))
-               .join(licenses, "digest").groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
-    whole = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
-    return (whole.join(licenses, "digest", "left").join(notices, ["doc_id", "text_hash"], "left")
+    # Only a line as long as some known text can be one.  The register is short.
+    sizes = [row.size for row in licenses.select("size").distinct().collect()]
+    lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"), canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
+    digests = saved(lines.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2(joined(F.col("lines")), 256).alias("digest"),
+        F.transform(F.filter("lines", lambda line: F.length(line).isin(sizes)), lambda line: F.sha2(line, 256)).alias("lines"),
+    ), "license-digests")
+    known = licenses.select("digest", "license_id")
+    notices = (digests.select("row", F.explode("lines").alias("digest")).join(known, "digest")
+               .groupBy("row").agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
+    return (digests.join(known, "digest", "left").join(notices, "row", "left")
             .select("doc_id", "digest", "license_id", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
