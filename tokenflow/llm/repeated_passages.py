@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenflow.llm.tables import saved
-from tokenflow.llm.words import SECOND_BASE, list_column, run_hashes, word_blocks
+from tokenflow.llm.words import SECOND_BASE, list_column, mix, run_hashes, word_blocks
 
 PROFILE = "doc_id long, digest binary, fingerprint long, n_words long, short array<long>, right array<long>, left array<long>"
 WINDOWS = "doc_id long, first_hash long, second_hash long"
@@ -76,6 +76,10 @@ def _profile(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             before = at + short - middle
             fits = before >= block.bounds[rows[at]]
             left[fits] = doubles[before[fits]]
+            # Texts made of one repeated phrase have the same run again and again.
+            same = mix(mix(mix(runs[at]) + right) + left) + rows[at].astype(np.uint64)
+            kept = np.sort(np.unique(same, return_index=True)[1])
+            at, right, left = at[kept], right[kept], left[kept]
             counts = np.bincount(rows[at], minlength=len(block))
             yield pa.RecordBatch.from_arrays([
                 ids.slice(block.first, len(block)), pa.array(digests, pa.binary()),
