@@ -9,7 +9,9 @@ the likelihood of their registers, then on their full shingle sets.
 
 A bucket of ``n`` similar documents has ``n ** 2 / 2`` pairs.  Its members are
 first compared with the bucket's least document alone; only those that this
-does not connect are compared with the others.
+does not connect are compared with the others.  In large buckets the shingles
+that each document has in common with any other bound the similarity of a pair
+before it is made: two copies with many changes of their own cannot be linked.
 """
 
 from __future__ import annotations
@@ -28,16 +30,15 @@ from tokenflow.llm.words import list_column, mix, run_hashes, word_blocks
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 28, 5
-REGISTERS = BANDS * BAND_ROWS
+REGISTERS = 256
 # Neighbouring levels of a register stand for minima that differ by this factor.
 SPACING = 1.15
 # Level of a minimum of 1, so that one-shingle documents still differ.
 UNIT_LEVEL = 30
-# How far below the threshold the estimate of a true link may fall: over four
-# standard deviations of the share of equal registers.
-ESTIMATE_MARGIN = 0.14
-# Differing bits of 128 register parities that a true link stays below.
-PARITY_LIMIT = 28
+# Standard deviations that an estimate for a true link may be off.
+CONFIDENCE = 4.5
+# Members from which on a bucket's shingles are counted.  Results do not depend on it.
+LARGE_BUCKET = 16
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**64, REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -46,7 +47,12 @@ _BAND_CODES = _random.integers(0, 2**64, (BANDS, BAND_ROWS), dtype=np.uint64)
 _BAND_SALT = _random.integers(0, 2**64, BANDS, dtype=np.uint64)
 
 PROFILE = ("doc_id long, n_shingles long, digest binary, registers binary, "
-           "bands array<long>, parity_a long, parity_b long")
+           "bands array<long>, parity array<long>")
+
+
+def least_estimate(similarity: float) -> float:
+    """The smallest share of equal registers that two such documents have."""
+    return similarity - CONFIDENCE * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -73,16 +79,26 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = block.hashes()
             sets = [shingles(hashes[a:b]) for a, b in zip(block.bounds, block.bounds[1:])]
             registers = np.stack([sketch(s) for s in sets])
-            keys = mix((registers.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _BAND_CODES).sum(axis=2) + _BAND_SALT)
-            parity = np.packbits(registers[:, :128] & 1, axis=1).view(np.int64)
+            keys = mix((registers[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _BAND_CODES).sum(axis=2) + _BAND_SALT)
+            parity = np.packbits(registers & 1, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(block.first, len(block)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([r.tobytes() for r in registers], pa.binary()),
                 list_column(keys.view(np.int64).ravel(), np.full(len(sets), BANDS)),
-                pa.array(parity[:, 0].copy()), pa.array(parity[:, 1].copy()),
-            ], names=["doc_id", "n_shingles", "digest", "registers", "bands", "parity_a", "parity_b"])
+                list_column(parity.ravel(), np.full(len(sets), parity.shape[1])),
+            ], names=["doc_id", "n_shingles", "digest", "registers", "bands", "parity"])
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle."""
+    for batch in batches:
+        for block in word_blocks(batch.column("text"), lower=True):
+            hashes = block.hashes()
+            sets = [shingles(hashes[a:b]) for a, b in zip(block.bounds, block.bounds[1:])]
+            ids = np.repeat(np.asarray(batch.column("doc_id").slice(block.first, len(block))), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], names=["member", "shingle"])
 
 
 def _log_likelihood(jaccard: float, share: np.ndarray, above, below, equal) -> np.ndarray:
@@ -103,7 +119,7 @@ def _likely(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
                 for c in ("low_registers", "high_registers"))
         n, m = (np.asarray(batch.column(c)) for c in ("low_size", "high_size"))
         counts = (a > b).sum(axis=1), (a < b).sum(axis=1), (a == b).sum(axis=1)
-        least = threshold - ESTIMATE_MARGIN
+        least = least_estimate(threshold)
         rising = _log_likelihood(least + 1e-3, n / (n + m), *counts) > _log_likelihood(least, n / (n + m), *counts)
         yield batch.select(["low", "high"]).filter(pa.array(rising))
 
@@ -143,11 +159,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     known = profile.filter("n_shingles > 0 AND doc_id IS NOT NULL")
 
     # Documents with one shingle set are one class, named by its least id.
-    fields = ["doc_id", "n_shingles", "registers", "bands", "parity_a", "parity_b"]
+    fields = ["doc_id", "n_shingles", "registers", "bands", "parity"]
     classes = saved(known.groupBy("digest").agg(F.min(F.struct(*fields)).alias("c")).select("digest", "c.*"), "near-classes")
-    members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("member"),
-                             "n_shingles", "parity_a", "parity_b")
-    hubs = (members.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
+    members = classes.select(F.posexplode("bands").alias("band", "bucket"), F.col("doc_id").alias("member"),
+                             "n_shingles", "parity")
+    hubs = (members.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last"), F.count("*").alias("size"))
             .filter("hub < last").drop("last"))
     crowded = saved(members.join(hubs, "bucket"), "near-buckets")
     candidates = saved(texts.join(crowded.select(F.col("member").alias("doc_id")).distinct(), "doc_id")
@@ -174,13 +190,28 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         crowded.join(near, "member", "left").withColumn("centre", F.coalesce("centre", "member"))
         .join(near.select(F.col("member").alias("hub"), F.col("centre").alias("main")), "hub", "left")
         .withColumn("apart", F.col("centre") != F.coalesce("main", "hub")), "near-placed")
+
+    large = F.col("size") >= LARGE_BUCKET
+    inside = (candidates.join(placed.filter(large).select(F.col("member").alias("doc_id")).distinct(), "doc_id")
+              .mapInArrow(_members, "member long, shingle long"))
+    common = inside.groupBy("shingle").agg(F.min("member").alias("first"), F.max("member").alias("last")).filter("first < last")
+    common = inside.join(common.select("shingle"), "shingle", "left_semi").groupBy("member").agg(F.count("*").alias("common"))
+    # Two members meet in many buckets; they are compared in the first.
+    common = common.join(classes.select(F.col("doc_id").alias("member"), "bands"), "member")
+    placed = saved(
+        placed.join(common, "member", "left")
+        .withColumn("common", F.when(large, F.coalesce("common", F.lit(0))).otherwise(F.col("n_shingles")))
+        .withColumn("earlier", F.when(large, F.slice("bands", F.lit(1), F.col("band")))).drop("bands"), "near-compared")
     a, b = placed.filter("apart").alias("a"), placed.alias("b")
+    differing = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(REGISTERS // 64))
+    share = (1 - percent / 100) / 2
+    most = REGISTERS * share + CONFIDENCE * (REGISTERS * share * (1 - share)) ** 0.5
     rest = (
         a.join(b, F.expr(
             f"""a.bucket = b.bucket AND a.centre != b.centre AND b.member != b.hub AND a.member != b.member
             AND (NOT b.apart OR a.member < b.member)
-            AND least(a.n_shingles, b.n_shingles) * 100 >= greatest(a.n_shingles, b.n_shingles) * {percent}
-            AND bit_count(a.parity_a ^ b.parity_a) + bit_count(a.parity_b ^ b.parity_b) <= {PARITY_LIMIT}"""))
+            AND least(a.common, b.common) * (100 + {percent}) >= (a.n_shingles + b.n_shingles) * {percent}
+            AND {differing} <= {most} AND NOT coalesce(arrays_overlap(a.earlier, b.earlier), false)"""))
         .select(F.least("a.member", "b.member").alias("low"), F.greatest("a.member", "b.member").alias("high")).distinct())
     found = connected_components(stars.union(linked(rest)))
 
