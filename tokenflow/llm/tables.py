@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back.
 
     Later steps start from the files, so nothing before them runs again, also
-    when an executor is lost.
+    when an executor is lost.  Spark deletes the shuffle files of earlier steps
+    once the driver has collected their plans; asking for that here keeps a
+    long job from holding the shuffles of all its steps at once.
     """
+    gc.collect()
+    df.sparkSession._jvm.System.gc()
     path = scratch_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
