@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenflow.functions.amounts import raw_amount
 from tokenflow.sources import cleaning
 from tokenflow.sources.lookups import resolve_pair, resolve_token
 from tokenflow.sources.tables import read_table
@@ -95,17 +96,22 @@ class Study:
     def _clean_transfers(self) -> DataFrame:
         return self.clean("token_transfers").drop("loaded_at")
 
+    @staticmethod
+    def _exact(events: DataFrame) -> DataFrame:
+        """The amount from its digits: too wide a one fails instead of being null."""
+        return events.withColumn("value_raw", raw_amount(F.col("value")))
+
     def token_events(self) -> DataFrame:
         """Events of the studied token only (filtered before de-duplication)."""
         if self.clean_dir:
-            return self._clean_transfers().where(F.col("token_address") == self.token)
+            return self._exact(self._clean_transfers().where(F.col("token_address") == self.token))
         return cleaning.transfer_events(self.raw("token_transfers"), token=self.token)
 
     def asset_events(self, assets: list[str]) -> DataFrame:
         """Transfer events of a few assets (filtered before de-duplication)."""
         if self.clean_dir:
-            return self._clean_transfers().where(
-                F.col("token_address").isin([a.lower() for a in assets]))
+            return self._exact(self._clean_transfers().where(
+                F.col("token_address").isin([a.lower() for a in assets])))
         return cleaning.transfer_events(self.raw("token_transfers"), token=list(assets))
 
     def all_events(self) -> DataFrame:
@@ -129,6 +135,13 @@ class Study:
             return self.clean("dex_trades")
         return cleaning.trade_events(self.raw("dex_trades"))
 
+    def token_trades(self) -> DataFrame:
+        """Trades that buy or sell the studied token (filtered before de-duplication)."""
+        if self.clean_dir:
+            return self.clean("dex_trades").where(
+                (F.col("token_bought_address") == self.token) | (F.col("token_sold_address") == self.token))
+        return cleaning.trade_events(self.raw("dex_trades"), token=self.token)
+
     def prices(self) -> DataFrame:
         return self.raw("minute_prices")
 

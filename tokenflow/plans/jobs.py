@@ -158,7 +158,7 @@ def priceable_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that may price the studied token."""
     s = Study(spark, data_dir)
     p = s.params
-    kept = pricing.priceable_trades(s.trades(), s.token, p.chain, p.dust_raw)
+    kept = pricing.priceable_trades(s.token_trades(), s.token, p.chain, p.dust_raw)
     return kept.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
                        "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw",
                        "amount_usd")
@@ -167,21 +167,21 @@ def priceable_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD price per whole studied token of each trade involving it."""
     s = Study(spark, data_dir)
-    return pricing.trade_unit_price(s.trades(), s.token, s.params.decimals)
+    return pricing.trade_unit_price(s.token_trades(), s.token, s.params.decimals)
 
 
 def daily_trade_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean trade price of the studied token after the cutoff day."""
     s = Study(spark, data_dir)
     p = s.params
-    return pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain, p.dust_raw)
+    return pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain, p.dust_raw)
 
 
 def daily_trade_price_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean trade price with every filter applied to buys and sells alike."""
     s = Study(spark, data_dir)
     p = s.params
-    return pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+    return pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain,
                                      p.dust_raw, strict=True)
 
 
@@ -260,7 +260,7 @@ def _pool_liquidity(spark: SparkSession, data_dir: str, venue: str, strict: bool
     s, pool, events = _pool_inputs(spark, data_dir, venue)
     p = s.params
     balances = pools.pool_balances(events, pool, s.token, s.quote, p.decimals)
-    price = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+    price = pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain,
                                       p.dust_raw, strict)
     quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol) if usd_quote else None
     return pools.pool_valuation(balances, price, quote_prices)
@@ -579,7 +579,7 @@ def pool_liquidity_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame
     """Uniswap pair balances on every calendar day, both sides valued at the latest USD price."""
     s, pool, events = _pool_inputs(spark, data_dir, "uniswap")
     p = s.params
-    token_prices = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+    token_prices = pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain,
                                              p.dust_raw)
     quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
     return pools.filled_pool_liquidity(events, pool, s.token, s.quote, token_prices, quote_prices,
@@ -591,7 +591,7 @@ def token_holdings_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     p = s.params
     pairs = {venue: s.pair(venue) for venue in ("uniswap", "sushiswap")}
-    token_prices = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+    token_prices = pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain,
                                              p.dust_raw)
     return pools.token_holdings_by_venue(s.token_events(), pairs, s.snapshots(), s.token,
                                          token_prices, p.holders_start, p.as_of, p.decimals)

@@ -33,7 +33,7 @@ def build_reports(spark: SparkSession, data_dir: str, params: ReportParams = DEF
     token_events = events.where(F.col("token_address") == s.token)
     swaps, syncs = s.swaps().checkpoint(), s.syncs()
     quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
-    trade_price = pricing.daily_trade_price(s.trades(), s.token, p.trade_price_since, p.chain,
+    trade_price = pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain,
                                             p.dust_raw)
     out: dict[str, DataFrame] = {
         "supply_and_holders": ledger.supply_and_holders(token_events, s.token, p.holders_start,

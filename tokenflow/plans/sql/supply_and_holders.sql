@@ -1,38 +1,18 @@
--- Holders and cumulative supply per calendar day with a holder, newest first.
-WITH tok AS (
-  SELECT lower(token_address) AS a FROM erc20_tokens WHERE blockchain = 'ethereum' AND symbol = 'ORBT'
-), ev AS (
-  SELECT DISTINCT ON (lower(tx_hash), log_index)
-         CAST(timezone('UTC', block_time) AS DATE) AS day,
-         lower(from_address) AS from_address, lower(to_address) AS to_address,
-         CAST(value AS HUGEINT) AS v
-  FROM token_transfers
-  WHERE lower(token_address) = (SELECT a FROM tok) AND regexp_full_match(value, '[0-9]+')
-), legs AS (
-  SELECT day, to_address AS address, v AS amount FROM ev
-  UNION ALL
-  SELECT day, from_address AS address, -v AS amount FROM ev
-), flows AS (
-  SELECT address, day, sum(amount) AS amount FROM legs GROUP BY address, day
-), iv AS (
-  SELECT address, day, sum(amount) OVER (PARTITION BY address ORDER BY day) AS balance,
-         lead(day, 1, DATE '2024-01-01') OVER (PARTITION BY address ORDER BY day) AS next_day
-  FROM flows
-), cal AS (
-  SELECT CAST(d AS DATE) AS day FROM range(DATE '2021-06-01', DATE '2024-01-01', INTERVAL 1 DAY) t(d)
-), holders AS (
-  SELECT cal.day, count(*) AS holders
-  FROM iv JOIN cal ON iv.day <= cal.day AND cal.day < iv.next_day
-  WHERE iv.balance > 0 GROUP BY cal.day
-), tx AS (
-  SELECT day, v AS s FROM ev WHERE from_address = '0x0000000000000000000000000000000000000000'
-  UNION ALL
-  SELECT day, -v AS s FROM ev WHERE to_address = '0x0000000000000000000000000000000000000000'
-  UNION ALL
-  SELECT day, 0 AS s FROM cal
-), supply AS (
-  SELECT day, CAST(sum(sum(s)) OVER (ORDER BY day) AS DOUBLE) / 1e18 AS supply FROM tx GROUP BY day
+-- On each calendar day: addresses whose flows up to that day add up to more than
+-- zero, and the supply, which is what the zero address has given out by then.
+WITH moves AS (
+  SELECT day, unnest([struct_pack(address := receiver, amount := units),
+                      struct_pack(address := sender, amount := -units)], recursive := true)
+  FROM (SELECT DISTINCT lower(tx_hash), log_index, CAST(timezone('UTC', block_time) AS DATE) AS day,
+               lower(to_address) AS receiver, lower(from_address) AS sender, CAST(value AS HUGEINT) AS units
+        FROM token_transfers JOIN erc20_tokens t ON lower(token_transfers.token_address) = lower(t.token_address)
+        WHERE t.symbol = 'ORBT' AND t.blockchain = 'ethereum' AND regexp_full_match(value, '[0-9]+'))
+), balances AS (
+  SELECT CAST(calendar.day AS DATE) AS day, address, sum(amount) AS balance
+  FROM range(DATE '2021-06-01', DATE '2024-01-01', INTERVAL 1 DAY) calendar(day)
+  JOIN moves ON moves.day <= calendar.day
+  GROUP BY ALL
 )
-SELECT h.day, CAST(h.holders AS BIGINT) AS holders, s.supply
-FROM holders h LEFT JOIN supply s ON h.day = s.day
-ORDER BY h.day DESC
+SELECT day, count(*) FILTER (balance > 0) AS holders,
+       CAST(-coalesce(sum(balance) FILTER (address = '0x' || repeat('0', 40)), 0) AS DOUBLE) / 1e18 AS supply
+FROM balances GROUP BY day HAVING holders > 0 ORDER BY day DESC

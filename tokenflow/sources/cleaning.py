@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenflow.functions.amounts import is_digit_string, raw_amount_if_fits, strip_leading_zeros
+from tokenflow.functions.amounts import is_digit_string, raw_amount, raw_amount_if_fits, strip_leading_zeros
 from tokenflow.functions.dates import utc_day
 
 ZERO_ADDRESS = "0x" + "0" * 40
@@ -87,7 +87,9 @@ def transfer_events(raw: DataFrame, token: str | list[str] | None = None,
     ``token`` (an address or a list of them) restricts the events to those
     tokens before the de-duplication shuffle, so a single-token report only
     moves that token's rows.  With ``with_raw`` the amount is also given as ``value_raw``
-    (``decimal(38,0)``, null when wider).
+    (``decimal(38,0)``).  For chosen tokens a wider amount fails the query, so no
+    report loses it silently; over all tokens, where spam has such amounts, it is
+    null and exact sums use ``value``.
     """
     df = normalise_transfers(raw)
     if isinstance(token, str):
@@ -100,7 +102,8 @@ def transfer_events(raw: DataFrame, token: str | list[str] | None = None,
     # it runs as a hash aggregate, which a key-based first() would not.
     events = df.drop("loaded_at").distinct()
     if with_raw:
-        events = events.withColumn("value_raw", raw_amount_if_fits(F.col("value")))
+        amount = raw_amount_if_fits if token is None else raw_amount
+        events = events.withColumn("value_raw", amount(F.col("value")))
     return events
 
 
@@ -148,13 +151,19 @@ def normalise_trades(raw: DataFrame) -> DataFrame:
                         for c in raw.columns])
 
 
-def trade_events(raw: DataFrame) -> DataFrame:
+def trade_events(raw: DataFrame, token: str | None = None) -> DataFrame:
     """One row per trade ``(blockchain, tx_hash, evt_index)``, hex lower-cased.
 
+    ``token`` keeps the trades that buy or sell it, before the de-duplication
+    shuffle; all deliveries of a trade name the same tokens.
     Deliveries of one trade can differ in their symbols, so the trade key, not
     the whole row, decides what is a repeat.
     """
-    return normalise_trades(raw).dropDuplicates(["blockchain", "tx_hash", "evt_index"])
+    trades = normalise_trades(raw)
+    if token is not None:
+        sides = (F.col("token_bought_address"), F.col("token_sold_address"))
+        trades = trades.where((sides[0] == token.lower()) | (sides[1] == token.lower()))
+    return trades.dropDuplicates(["blockchain", "tx_hash", "evt_index"])
 
 
 def pair_registry(raw_pairs: DataFrame) -> DataFrame:

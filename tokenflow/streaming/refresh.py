@@ -28,7 +28,7 @@ from tokenflow.functions.amounts import RAW_TYPE
 from tokenflow.operators import ledger
 from tokenflow.sources import cleaning
 from tokenflow.streaming import storage
-from tokenflow.streaming.batches import in_batch
+from tokenflow.streaming.batches import delivered_rows, in_batch
 
 
 class SupplyHoldersRefresh:
@@ -53,8 +53,9 @@ class SupplyHoldersRefresh:
             return None
         return self.spark.read.parquet(self._path("report", max(done))).orderBy(F.desc("day"))
 
-    def run_once(self, run: int, deliveries: DataFrame, cutoff) -> None:
+    def run_once(self, run: int, deliveries: DataFrame, cutoff, rows: int | None = None) -> None:
         """Apply one window of deliveries; safe to repeat after a stop."""
+        rows = deliveries.count() if rows is None else rows
         spark = self.spark
         previous = max((r for r in self.committed() if r < run), default=None)
         new = (cleaning.transfer_events(deliveries, token=self.token)
@@ -64,7 +65,7 @@ class SupplyHoldersRefresh:
             months = [r["month"] for r in new.select("month").distinct().collect()]
             seen = seen.where((F.col("run") < run) & F.col("month").isin(months))
             new = new.join(seen.select("tx_hash", "log_index"), ["tx_hash", "log_index"], "left_anti")
-        (new.repartition("month").write.mode("overwrite").partitionBy("month")
+        (new.repartitionByRange("month", "tx_hash").write.mode("overwrite").partitionBy("month")
          .parquet(f"{self._path('events')}/run={run}"))
         fresh = spark.read.schema(new.schema).parquet(f"{self._path('events')}/run={run}")
         first_day = fresh.agg(F.min("day")).first()[0]
@@ -94,15 +95,22 @@ class SupplyHoldersRefresh:
             else:
                 report = recomputed
         report.coalesce(1).write.mode("overwrite").parquet(self._path("report", run))
-        storage.record_run(spark, self._path("progress"), run, cutoff)
+        storage.record_run(spark, self._path("progress"), run, cutoff, rows)
 
     def run(self, deliveries: DataFrame, cutoffs: list, stop_after: int | None = None) -> None:
-        """Apply every not-yet-committed delivery window in order."""
-        done = self.committed()
+        """Apply, in order, every window with deliveries that no run has covered.
+
+        A window that gets more rows later is read again by a new run; events
+        seen before are dropped there.
+        """
+        finished = storage.finished_runs(self.spark, self._path("progress"))
+        covered = {r["cutoff"].timestamp(): r["rows"] for r in sorted(finished, key=lambda r: r["run"])}
+        number = max((r["run"] for r in finished), default=-1) + 1
         previous = None
-        for i, cutoff in enumerate(cutoffs):
+        for i, (cutoff, rows) in enumerate(zip(cutoffs, delivered_rows(deliveries, cutoffs))):
             if stop_after is not None and i >= stop_after:
                 return
-            if i not in done:
-                self.run_once(i, deliveries.where(in_batch(previous, cutoff)), cutoff)
+            if covered.get(cutoff.timestamp()) != rows:
+                self.run_once(number, deliveries.where(in_batch(previous, cutoff)), cutoff, rows)
+                number += 1
             previous = cutoff

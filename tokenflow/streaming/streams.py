@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenflow.functions import wide
-from tokenflow.functions.amounts import RAW_TYPE, raw_amount_if_fits, scale
+from tokenflow.functions.amounts import RAW_TYPE, raw_amount, scale
 from tokenflow.functions.dates import utc_day, utc_midnight
 from tokenflow.operators import ledger, pools, pricing, wide_ledger
 from tokenflow.sources import cleaning
@@ -96,7 +96,7 @@ def run_daily_supply(spark: SparkSession, source: str, job: StreamJob, token: st
               .where((F.col("token_address") == token.lower())
                      & ((F.col("from_address") == zero) | (F.col("to_address") == zero)))
               .dropDuplicates(["tx_hash", "log_index"])
-              .withColumn("value_raw", raw_amount_if_fits(F.col("value"))))
+              .withColumn("value_raw", raw_amount(F.col("value"))))
     daily = events.groupBy("day").agg(
         F.sum(F.when(F.col("from_address") == zero, F.col("value_raw")).otherwise(0))
         .cast(RAW_TYPE).alias("minted_raw"),
@@ -234,7 +234,7 @@ def run_token_flows(spark: SparkSession, source: str, job: StreamJob, token: str
     events = (_transfer_stream(spark, source, max_files)
               .where(F.col("token_address") == token.lower())
               .dropDuplicates(["tx_hash", "log_index"])
-              .withColumn("value_raw", raw_amount_if_fits(F.col("value"))))
+              .withColumn("value_raw", raw_amount(F.col("value"))))
     _run(spark, ledger.daily_net_flow(ledger.signed_legs(events, token)), job)
 
 
