@@ -34,6 +34,13 @@ def daily_price_by_symbol(prices: DataFrame) -> DataFrame:
             .agg(F.avg("price").alias("price")))
 
 
+def daily_contract_price(prices: DataFrame, chain: str = "ethereum") -> DataFrame:
+    """Daily mean minute price of every token contract of one chain."""
+    return (prices.where((F.col("blockchain") == chain) & F.col("price").isNotNull())
+            .groupBy(norm_hex("contract_address").alias("token_address"), utc_day("minute").alias("day"))
+            .agg(F.avg("price").alias("price")))
+
+
 def _dbl(name: str) -> Column:
     return F.col(name).cast("double")
 

@@ -7,13 +7,17 @@ needs with their schemas, applies the standard report parameters
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.operators import ledger, pools, pricing, wide_ledger
+from tokenflow.functions.dates import as_date
+from tokenflow.operators import ledger, markets, pools, pricing, wide_ledger
 from tokenflow.session import scratch_path
 from tokenflow.sources import cleaning, ingest
-from tokenflow.plans.context import Study
+from tokenflow.plans.context import DEFAULT_PARAMS, Study
 from tokenflow.sources import lookups
 
 # ------------------------------------------------------------------ ledger
@@ -617,3 +621,42 @@ def holder_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     p = s.params
     return ledger.holder_cohorts(s.token_events(), s.token, p.holders_start, p.as_of)
+
+
+def pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly open, high, low, close and volume of every exchange pair."""
+    s = Study(spark, data_dir)
+    return markets.pair_candles(s.swaps(), s.pairs(), s.tokens(), s.params.chain)
+
+
+def reconcile_trades_with_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the curated trades miss or contradict the swap events of the exchange pairs."""
+    s = Study(spark, data_dir)
+    return markets.trade_problems(s.trades(), s.swaps(), s.pairs(), s.params.chain)
+
+
+def wallet_net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD worth of everything each address holds at the end of the report's last day."""
+    s = Study(spark, data_dir)
+    prices = pricing.daily_contract_price(s.prices(), s.params.chain)
+    return wide_ledger.wallet_net_worth(s.all_events(), s.tokens(), prices, s.params.as_of, s.params.chain)
+
+
+def token_report_to_date(spark: SparkSession, data_dir: str, token_symbol: str = "USDX",
+                         as_of: str | dt.date | None = None) -> DataFrame:
+    """Holders, supply, price and market value of any token for every day up to ``as_of``.
+
+    ``as_of`` is today (UTC) unless given.  The report is written as a table
+    below the job's scratch folder and read back.
+    """
+    last = as_date(as_of) if as_of else dt.datetime.now(dt.timezone.utc).date()
+    s = Study(spark, data_dir, replace(DEFAULT_PARAMS, token_symbol=token_symbol, as_of=last))
+    p = s.params
+    decimals = lookups.token_decimals(s.raw("erc20_tokens"), s.token, p.chain).first()["decimals"]
+    report = ledger.supply_and_holders(s.token_events(), s.token, p.holders_start, last, decimals)
+    prices = (pricing.daily_contract_price(s.prices(), p.chain).where(F.col("token_address") == s.token)
+              .select("day", "price"))
+    path = scratch_path(spark, "token-report")
+    (report.join(pools.carry_forward(prices, p.holders_start, last), "day", "left")
+     .withColumn("market_value", F.col("supply") * F.col("price")).write.parquet(path))
+    return spark.read.parquet(path)
