@@ -3,6 +3,7 @@
 Every function here takes ``(spark, data_dir)``, reads the raw tables it
 needs with their schemas, applies the standard report parameters
 (:data:`tokenflow.plans.context.DEFAULT_PARAMS`) and returns a lazy DataFrame.
+Jobs that keep state also take ``state_dir``, a shared folder to resume from.
 """
 
 from __future__ import annotations
@@ -411,13 +412,22 @@ def ingest_pool_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean").select(*raw.columns)
 
 
-def upsert_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _state_path(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    """Where a job keeps its state.
+
+    Below ``state_dir`` a later call goes on from what earlier ones processed;
+    without it every call starts afresh in a scratch folder.
+    """
+    return f"{state_dir.rstrip('/')}/{name}" if state_dir else scratch_path(spark, name)
+
+
+def upsert_token_transfers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge transfer deliveries year by year into a clean table; return the table."""
     from tokenflow.sources.upsert import TransferTable
     from tokenflow.streaming.batches import delivery_cutoffs
 
     raw = Study(spark, data_dir).raw("token_transfers")
-    table = TransferTable(spark, scratch_path(spark, "upsert-token_transfers"))
+    table = TransferTable(spark, _state_path(spark, "upsert-token_transfers", state_dir))
     table.run(raw, delivery_cutoffs(raw, months=12))
     return table.read()
 
@@ -425,108 +435,108 @@ def upsert_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
-def _stream_job(spark: SparkSession, name: str):
+def _stream_job(spark: SparkSession, name: str, state_dir: str | None):
     from tokenflow.streaming.streams import StreamJob
 
-    return StreamJob(scratch_path(spark, f"stream-{name}"))
+    return StreamJob(_state_path(spark, f"stream-{name}", state_dir))
 
 
-def stream_address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_address_balances(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Exact balance of every address and token, maintained from the transfer stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
-    job = _stream_job(spark, "address_balances")
+    job = _stream_job(spark, "address_balances", state_dir)
     streams.run_address_balances(spark, table_path(data_dir, "token_transfers"), job)
     return streams.address_balances(spark, job)
 
 
-def stream_daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_supply(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily minted, burned and cumulative supply of the studied token, from the stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
-    job = _stream_job(spark, "daily_supply")
+    job = _stream_job(spark, "daily_supply", state_dir)
     streams.run_daily_supply(spark, table_path(data_dir, "token_transfers"), job, s.token)
     return streams.daily_supply(spark, job, s.params.decimals)
 
 
-def stream_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_holder_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily holder counts of every token, maintained from the transfer stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
-    job = _stream_job(spark, "holder_counts")
+    job = _stream_job(spark, "holder_counts", state_dir)
     streams.run_daily_flows(spark, table_path(data_dir, "token_transfers"), job)
     return streams.holder_counts(spark, job, s.params.all_tokens_start, s.params.as_of)
 
 
-def stream_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_prices(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily mean trade price of every token with chain metadata, from the trade stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
-    job = _stream_job(spark, "trade_prices")
+    job = _stream_job(spark, "trade_prices", state_dir)
     streams.run_trade_prices(spark, table_path(data_dir, "dex_trades"), job, s.raw("erc20_tokens"),
                              s.params.chain, s.params.dust_raw)
     return streams.trade_prices(spark, job)
 
 
-def stream_daily_reserves_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_reserves_all_pairs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each registered pair's last daily reserves, maintained from the reserve-update stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
-    job = _stream_job(spark, "daily_reserves")
+    job = _stream_job(spark, "daily_reserves", state_dir)
     streams.run_daily_reserves(spark, table_path(data_dir, "pair_syncs"), job, s.pairs())
     return streams.daily_reserves(spark, job)
 
 
-def stream_pair_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_tvl(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The uniswap pair TVL report, maintained from the swap, reserve-update and price streams."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
     p = s.params
-    job = streams.PairTvlJob(scratch_path(spark, "stream-pair_tvl"))
+    job = streams.PairTvlJob(_state_path(spark, "stream-pair_tvl", state_dir))
     streams.run_pair_tvl(spark, table_path(data_dir, "pair_swaps"), table_path(data_dir, "pair_syncs"),
                          table_path(data_dir, "minute_prices"), job, _uniswap_pair(s), s.pairs(),
                          p.quote_symbol, p.tvl_since["uniswap"])
     return streams.pair_tvl(spark, job, p.decimals)
 
 
-def stream_top_holders_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_holders_share(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The top-holders concentration report from flows maintained by the transfer stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
     p = s.params
-    job = _stream_job(spark, "token_flows")
+    job = _stream_job(spark, "token_flows", state_dir)
     streams.run_token_flows(spark, table_path(data_dir, "token_transfers"), job, s.token)
     pairs = s.pairs().select(F.col("pair_address").alias("address"))
     return ledger.top_holders_from_flows(streams.token_flows(spark, job), p.holders_start, p.as_of,
                                          p.top_holders, pairs, p.decimals)
 
 
-def stream_holder_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_holder_churn(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily new and lost holders of the studied token from flows maintained by the transfer stream."""
     from tokenflow.sources.tables import table_path
     from tokenflow.streaming import streams
 
     s = Study(spark, data_dir)
     p = s.params
-    job = _stream_job(spark, "token_flows")
+    job = _stream_job(spark, "token_flows", state_dir)
     streams.run_token_flows(spark, table_path(data_dir, "token_transfers"), job, s.token)
     return ledger.holder_churn_from_flows(streams.token_flows(spark, job), p.holders_start, p.as_of)
 
 
-def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_supply_and_holders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Refresh the supply and holders report year by year of deliveries; return the table."""
     from tokenflow.streaming.batches import delivery_cutoffs
     from tokenflow.streaming.refresh import SupplyHoldersRefresh
@@ -534,7 +544,7 @@ def refresh_supply_and_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     p = s.params
     raw = s.raw("token_transfers")
-    job = SupplyHoldersRefresh(spark, scratch_path(spark, "refresh-supply_and_holders"), s.token,
+    job = SupplyHoldersRefresh(spark, _state_path(spark, "refresh-supply_and_holders", state_dir), s.token,
                                p.holders_start, p.as_of, p.decimals)
     job.run(raw, delivery_cutoffs(raw, months=12))
     return job.report()
