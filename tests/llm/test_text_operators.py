@@ -11,7 +11,7 @@ import pytest
 from tokenflow.llm.bpe import decode, encode
 from tokenflow.llm.license_scan import known_licenses, scan_licenses
 from tokenflow.llm.license_texts import LICENSE_TEXTS
-from tokenflow.llm.near_duplicates import keep_one_of_each_group, near_duplicates
+from tokenflow.llm.near_duplicates import cell_parity, keep_one_of_each_group, near_duplicates
 from tokenflow.llm.packing import pack, packing_plan, sequences
 from tokenflow.llm.repeated_passages import remove_repeated_passages, repeated_passages
 from tokenflow.llm.tables import table
@@ -95,6 +95,15 @@ def test_near_duplicates_match_full_comparison(documents, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if group.get(i) == i}
 
 
+def test_cell_parities_never_differ_in_more_cells_than_the_sets_in_members():
+    rng = np.random.default_rng(5)
+    for common, extra in [(0, 1), (100, 0), (100, 7), (20_000, 40), (3, 5000)]:
+        a = rng.integers(0, 2**64, common, dtype=np.uint64)
+        b = np.concatenate([a, rng.integers(0, 2**64, extra, dtype=np.uint64)])
+        differing = int(np.bitwise_count(cell_parity(a) ^ cell_parity(b)).sum())
+        assert differing <= extra and (extra > 10 or differing % 2 == extra % 2)
+
+
 def test_fragments_give_the_tokenizer_s_own_ids(documents, texts):
     from tokenizers import Tokenizer
 

@@ -12,6 +12,9 @@ first compared with the bucket's least document alone; only those that this
 does not connect are compared with the others.  In large buckets the shingles
 that each document has in common with any other bound the similarity of a pair
 before it is made: two copies with many changes of their own cannot be linked.
+Every document also has a cell parity: for each of 512 cells, whether an odd
+number of its shingles falls there.  Two sets differ in at least as many
+shingles as cells, which rules out most other pairs without an error.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from tokenflow.llm.words import list_column, mix, run_hashes, word_blocks
 SHINGLE = 5
 BANDS, BAND_ROWS = 28, 5
 REGISTERS = 256
+CELLS = 512
 # Neighbouring levels of a register stand for minima that differ by this factor.
 SPACING = 1.15
 # Level of a minimum of 1, so that one-shingle documents still differ.
@@ -47,7 +51,7 @@ _BAND_CODES = _random.integers(0, 2**64, (BANDS, BAND_ROWS), dtype=np.uint64)
 _BAND_SALT = _random.integers(0, 2**64, BANDS, dtype=np.uint64)
 
 PROFILE = ("doc_id long, n_shingles long, digest binary, registers binary, "
-           "bands array<long>, parity array<long>")
+           "bands array<long>, parity array<long>, cells array<long>")
 
 
 def least_estimate(similarity: float) -> float:
@@ -73,6 +77,16 @@ def sketch(members: np.ndarray) -> np.ndarray:
     return np.clip(UNIT_LEVEL - np.log(exponential) / np.log(SPACING), 0, 255).astype(np.uint8)
 
 
+def cell_parity(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls into each cell, as 64-bit words."""
+    counts = np.bincount((members % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _differing_bits(a: str, b: str, bits: int) -> str:
+    return " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(bits // 64))
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in word_blocks(batch.column("text"), lower=True):
@@ -81,6 +95,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             registers = np.stack([sketch(s) for s in sets])
             keys = mix((registers[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _BAND_CODES).sum(axis=2) + _BAND_SALT)
             parity = np.packbits(registers & 1, axis=1).view(np.int64)
+            cells = np.stack([cell_parity(s) for s in sets])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(block.first, len(block)),
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -88,7 +103,8 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([r.tobytes() for r in registers], pa.binary()),
                 list_column(keys.view(np.int64).ravel(), np.full(len(sets), BANDS)),
                 list_column(parity.ravel(), np.full(len(sets), parity.shape[1])),
-            ], names=["doc_id", "n_shingles", "digest", "registers", "bands", "parity"])
+                list_column(cells.ravel(), np.full(len(sets), cells.shape[1])),
+            ], names=["doc_id", "n_shingles", "digest", "registers", "bands", "parity", "cells"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,10 +175,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     known = profile.filter("n_shingles > 0 AND doc_id IS NOT NULL")
 
     # Documents with one shingle set are one class, named by its least id.
-    fields = ["doc_id", "n_shingles", "registers", "bands", "parity"]
+    fields = ["doc_id", "n_shingles", "registers", "bands", "parity", "cells"]
     classes = saved(known.groupBy("digest").agg(F.min(F.struct(*fields)).alias("c")).select("digest", "c.*"), "near-classes")
-    members = classes.select(F.posexplode("bands").alias("band", "bucket"), F.col("doc_id").alias("member"),
-                             "n_shingles", "parity")
+    members = classes.select(F.posexplode("bands").alias("band", "bucket"), F.col("doc_id").alias("member"))
     hubs = (members.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last"), F.count("*").alias("size"))
             .filter("hub < last").drop("last"))
     crowded = saved(members.join(hubs, "bucket"), "near-buckets")
@@ -172,9 +187,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     def linked(pairs: DataFrame) -> DataFrame:
         for side in ("low", "high"):
             own = classes.select(F.col("doc_id").alias(side), F.col("registers").alias(f"{side}_registers"),
-                                 F.col("n_shingles").alias(f"{side}_size"))
+                                 F.col("n_shingles").alias(f"{side}_size"), F.col("cells").alias(f"{side}_cells"))
             pairs = pairs.join(own, side)
         pairs = pairs.filter(F.least("low_size", "high_size") * 100 >= F.greatest("low_size", "high_size") * percent)
+        pairs = pairs.filter(f"({_differing_bits('low_cells', 'high_cells', CELLS)}) * (100 + {percent}) <= (low_size + high_size) * (100 - {percent})")
         pairs = pairs.mapInArrow(lambda batches: _likely(batches, percent / 100), "low long, high long")
         for side in ("low", "high"):
             pairs = pairs.join(candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
@@ -197,13 +213,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     common = inside.groupBy("shingle").agg(F.min("member").alias("first"), F.max("member").alias("last")).filter("first < last")
     common = inside.join(common.select("shingle"), "shingle", "left_semi").groupBy("member").agg(F.count("*").alias("common"))
     # Two members meet in many buckets; they are compared in the first.
-    common = common.join(classes.select(F.col("doc_id").alias("member"), "bands"), "member")
+    own = classes.select(F.col("doc_id").alias("member"), "n_shingles", "parity", "cells", "bands")
     placed = saved(
-        placed.join(common, "member", "left")
+        placed.join(own, "member").join(common, "member", "left")
         .withColumn("common", F.when(large, F.coalesce("common", F.lit(0))).otherwise(F.col("n_shingles")))
         .withColumn("earlier", F.when(large, F.slice("bands", F.lit(1), F.col("band")))).drop("bands"), "near-compared")
     a, b = placed.filter("apart").alias("a"), placed.alias("b")
-    differing = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(REGISTERS // 64))
     share = (1 - percent / 100) / 2
     most = REGISTERS * share + CONFIDENCE * (REGISTERS * share * (1 - share)) ** 0.5
     rest = (
@@ -211,7 +226,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
             f"""a.bucket = b.bucket AND a.centre != b.centre AND b.member != b.hub AND a.member != b.member
             AND (NOT b.apart OR a.member < b.member)
             AND least(a.common, b.common) * (100 + {percent}) >= (a.n_shingles + b.n_shingles) * {percent}
-            AND {differing} <= {most} AND NOT coalesce(arrays_overlap(a.earlier, b.earlier), false)"""))
+            AND ({_differing_bits("a.cells", "b.cells", CELLS)}) * (100 + {percent}) <= (a.n_shingles + b.n_shingles) * (100 - {percent})
+            AND {_differing_bits("a.parity", "b.parity", REGISTERS)} <= {most} AND NOT coalesce(arrays_overlap(a.earlier, b.earlier), false)"""))
         .select(F.least("a.member", "b.member").alias("low"), F.greatest("a.member", "b.member").alias("high")).distinct())
     found = connected_components(stars.union(linked(rest)))
 
