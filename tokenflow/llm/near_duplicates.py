@@ -202,9 +202,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     near = stars.groupBy(F.col("high").alias("member")).agg(F.min("low").alias("centre"))
     far = near.select(F.col("member").alias("centre"), F.col("centre").alias("next"))
     near = near.join(far, "centre", "left").select("member", F.coalesce("next", "centre").alias("centre"))
+    # One row per bucket: a single document can be the least of very many.
+    mains = crowded.filter("member = hub").join(near, "member").select("bucket", F.col("centre").alias("main"))
     placed = saved(
         crowded.join(near, "member", "left").withColumn("centre", F.coalesce("centre", "member"))
-        .join(near.select(F.col("member").alias("hub"), F.col("centre").alias("main")), "hub", "left")
+        .join(mains, "bucket", "left")
         .withColumn("apart", F.col("centre") != F.coalesce("main", "hub")), "near-placed")
 
     large = F.col("size") >= LARGE_BUCKET
