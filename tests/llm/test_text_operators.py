@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import re
 import zlib
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -156,6 +158,17 @@ def test_licences_are_found_whatever_their_layout(spark):
         (1, "MIT", ()), (2, None, ("MIT",)), (3, None, ()), (None, "MIT", ()), (4, None, ())}
 
 
+def test_long_licences_are_found_with_and_without_their_appendix(spark):
+    files = {f.name.removesuffix(".txt"): f.read_text() for f in (resources.files("tokenflow.llm") / "licenses").iterdir()}
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0"} <= set(files)
+    rows = [(name, text.replace("\n", "\r\n  ")) for name, text in files.items()]
+    rows += [(name, files[name].split("END OF TERMS AND CONDITIONS")[0]) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    rows += [("GPL-2.0", re.sub(r"51 Franklin\s+Street, Fifth\s+Floor, Boston, MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", files["GPL-2.0"]))]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in scan_licenses(documents, known_licenses(spark)).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 @pytest.mark.parametrize("operator", [repeated_passages, near_duplicates, lambda d: encode(d, tokenizer("byte_bpe_50k.json")),
                                       lambda d: pack(d, tokenizer("byte_bpe_50k.json"))[1]])
 def test_empty_tables_give_empty_results(spark, operator):

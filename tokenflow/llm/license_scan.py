@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS
+from tokenflow.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS, long_license_texts
 from tokenflow.llm.tables import saved
 
 # Spellings that make no difference to a licence, and the one used here.
 EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
-    "copyright owner": "copyright holder", "fulfil ": "fulfill ", "judgement": "judgment", "licence": "license",
+    "fulfil ": "fulfill ", "https://": "http://", "judgement": "judgment", "licence": "license",
     "non-commercial": "noncommercial", "non-infringement": "noninfringement", "organisation": "organization",
     "per cent": "percent", "sub-license": "sublicense", "whilst": "while", "wilful": "willful",
 }
@@ -31,6 +31,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     for variant, usual in EQUIVALENT_WORDS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
+    plain = F.regexp_replace(plain, r"copyright(\W+)owner", "copyright$1holder")  # also across a line break
     return F.transform(F.split(plain, "\n"), lambda line: F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
 
 
@@ -42,7 +43,7 @@ def joined(lines: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id``, ``digest`` and ``size`` (characters of the canonical
     text) of the known licence texts and notices."""
-    rows = [(key, text) for key, text in LICENSE_TEXTS.items()]
+    rows = [*LICENSE_TEXTS.items(), *long_license_texts()]
     rows += [(key, f"{name}\n{LICENSE_TEXTS[key]}") for key, names in LICENSE_NAMES.items() if key in LICENSE_TEXTS for name in names]
     rows += [(key, opening + name) for key, names in LICENSE_NAMES.items() for name in names for opening in NOTICE_OPENINGS]
     texts = spark.createDataFrame(rows, "license_id string, text string").select("license_id", joined(canonical_lines(F.col("text"))).alias("text"))

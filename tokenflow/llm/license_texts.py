@@ -1,6 +1,14 @@
-"""Texts of common licences, and the names that one-line notices use for them."""
+"""Texts of common licences, and the names that one-line notices use for them.
 
-# Published licence texts without their copyright lines, by SPDX identifier.
+Long texts are files in the folder ``licenses``, named by SPDX identifier.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+# Published texts of short licences without their headings and copyright lines, by SPDX identifier.
 LICENSE_TEXTS = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -140,3 +148,39 @@ NOTICE_OPENINGS = [
     for verb in ("licensed", "released", "distributed", "published")
     for article in ("", "the ", "the terms of the ")
 ]
+
+# Differences between the published editions of one text: what is replaced, and by what.
+REWORDINGS = [
+    {"write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA": "see <https://www.gnu.org/licenses/>",
+     "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA": "<https://fsf.org/>", "Ty Coon": "Moe Ghoul"},
+    {"51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA": "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"},
+    {"use the GNU Lesser General Public License instead": "use the GNU Library General Public License instead"},
+    {"www.gnu.org/licenses/why-not-lgpl": "www.gnu.org/philosophy/why-not-lgpl"},
+]
+
+# Parts around the terms that copies often leave out.
+OPTIONAL_PARTS = [
+    r"(?s)(?<=END OF TERMS AND CONDITIONS)\s.*",
+    r"(?s)END OF TERMS AND CONDITIONS\s.*",
+    r"\A\s*Creative Commons Legal Code\n",
+    r"(?s)=+\s+Creative Commons is not a party to its public.*",
+]
+
+
+def _reworded(text: str, changes: dict[str, str]) -> str:
+    for old, new in changes.items():
+        text = re.sub(r"[\s,]+".join(re.escape(word.rstrip(",")) for word in old.split()), new, text)
+    return text
+
+
+def long_license_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of the long licences, in every known edition."""
+    found = []
+    for file in (resources.files("tokenflow.llm") / "licenses").iterdir():
+        editions = {file.read_text(encoding="utf-8")}
+        for changes in REWORDINGS:
+            editions |= {_reworded(text, changes) for text in editions}
+        for part in OPTIONAL_PARTS:
+            editions |= {re.sub(part, "", text) for text in editions}
+        found += [(file.name.removesuffix(".txt"), text) for text in sorted(editions)]
+    return found
