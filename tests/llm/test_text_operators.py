@@ -12,7 +12,7 @@ import pytest
 
 from tokenflow.llm.bpe import decode, encode
 from tokenflow.llm.license_scan import known_licenses, scan_licenses
-from tokenflow.llm.license_texts import LICENSE_TEXTS
+from tokenflow.llm.license_texts import LICENSE_TEXTS, long_license_texts
 from tokenflow.llm.near_duplicates import cell_parity, keep_one_of_each_group, near_duplicates
 from tokenflow.llm.packing import pack, packing_plan, sequences
 from tokenflow.llm.repeated_passages import remove_repeated_passages, repeated_passages
@@ -169,6 +169,20 @@ def test_long_licences_are_found_with_and_without_their_appendix(spark):
     assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
 
 
+def test_licences_are_found_under_any_copyright_line_and_heading(spark):
+    lines = ["Copyright Jane Doe, 2020", "Copyright: 2020 Jane Doe", "Portions Copyright (c) 2019 X", "Copyright Node.js contributors. All rights reserved.",
+             "(c) Jane Doe, 2020", "Copyright The Authors", "The MIT License (MIT)", "The MIT License", "# MIT License", "(The MIT License)\n\nCopyright Jane Doe"]
+    rows = [("MIT", f"{line}\n{LICENSE_TEXTS['MIT']}") for line in lines]
+    rows += [("ISC", f"The ISC License\n\nCopyright (c) Jane Doe\n{LICENSE_TEXTS['ISC']}"), (None, f"Pay first.\n{LICENSE_TEXTS['MIT']}")]
+    # A line break before or after "copyright" leaves the wording of a licence as it is.
+    known = [*LICENSE_TEXTS.items(), *long_license_texts()]
+    rows += [(name, re.sub(r"(?i)\s+(\W?copyright\b)(?! \(c\)| \[yyyy| owner\])", r"\n\1", text)) for name, text in known]
+    rows += [(name, re.sub(r"(?i)\b(copyright)\s+(?=\w)(?!owner\])", r"\1\n", text)) for name, text in known]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in scan_licenses(documents, known_licenses(spark)).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 @pytest.mark.parametrize("operator", [repeated_passages, near_duplicates, lambda d: encode(d, tokenizer("byte_bpe_50k.json")),
                                       lambda d: pack(d, tokenizer("byte_bpe_50k.json"))[1]])
 def test_empty_tables_give_empty_results(spark, operator):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS, long_license_texts
+from tokenflow.llm.license_texts import LICENSE_HEADINGS, LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS, long_license_texts
 from tokenflow.llm.tables import saved
 
 # Spellings that make no difference to a licence, and the one used here.
@@ -22,7 +22,16 @@ EQUIVALENT_WORDS = {
     "non-commercial": "noncommercial", "non-infringement": "noninfringement", "organisation": "organization",
     "per cent": "percent", "sub-license": "sublicense", "whilst": "while", "wilful": "willful",
 }
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|<?\d{4}|\[y|<y)|\(c\)\s*\d{4}|©|all rights reserved\W*$).*$"
+# What follows "copyright" in the wording of licences, also after a line break, and not in a statement of who holds it.
+COPYRIGHT_WORDING = (
+    r"also|and|are|disclaimers?|doctrines|holders?|if|in|including|infringements?|interest|is|laws?|licen[cs]e[ds]?|like|line|more|notices?|on|or|"
+    r"owners?|ownership|patents?|permissions?|protection|resulting|statements?|the\W+(?:library|software)\W+and|then|those|treaty"
+)
+COPYRIGHT_LINE = (
+    rf"(?im)^(?:\W*copyright\b(?!\W+(?:{COPYRIGHT_WORDING})\b)"
+    r"|.{0,60}?(?:copyright|\(c\)|©)[^\w\n]*(?:\(c\)[^\w\n]*)?\d{4}\b"
+    r"|\W*\(c\).{0,80}?\b\d{4}\W*$|\W*©|\W*all rights reserved\W*$).*$"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -44,7 +53,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id``, ``digest`` and ``size`` (characters of the canonical
     text) of the known licence texts and notices."""
     rows = [*LICENSE_TEXTS.items(), *long_license_texts()]
-    rows += [(key, f"{name}\n{LICENSE_TEXTS[key]}") for key, names in LICENSE_NAMES.items() if key in LICENSE_TEXTS for name in names]
+    rows += [(key, f"{article}{heading}{short}\n{LICENSE_TEXTS[key]}") for key, headings in LICENSE_HEADINGS.items() for heading in headings
+             for article in ("", "The ") for short in ("", f" ({key})")]
     rows += [(key, opening + name) for key, names in LICENSE_NAMES.items() for name in names for opening in NOTICE_OPENINGS]
     texts = spark.createDataFrame(rows, "license_id string, text string").select("license_id", joined(canonical_lines(F.col("text"))).alias("text"))
     return (texts.groupBy(F.sha2("text", 256).alias("digest"))

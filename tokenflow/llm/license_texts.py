@@ -123,6 +123,18 @@ misrepresented as being the original software.
 """,
 }
 
+# Headings that copies of the short licences have, also with "The" before and the identifier after them.
+LICENSE_HEADINGS = {
+    "MIT": ["MIT", "MIT License", "MIT License (Expat)", "Expat License", "MIT/X11 License"],
+    "ISC": ["ISC", "ISC License"],
+    "0BSD": ["0BSD", "BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD License", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License",
+                     'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD License", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License",
+                     "Revised BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "Zlib": ["zlib", "zlib License", "zlib/libpng License"],
+}
+
 # Names by which one-line notices refer to a licence, by SPDX identifier.
 LICENSE_NAMES = {
     "MIT": ["MIT License"],
