@@ -27,6 +27,21 @@ def test_quality_operators_on_held_out_documents(spark, sf_dir):
     assert [r.base_failed for r in judge_documents(odd, rules).collect()] == [True] * len(ODD)
 
 
+def test_one_bad_passage_of_a_long_document_is_learned(spark, sf_dir):
+    table(spark, sf_dir, "documents")
+    random = np.random.default_rng(6)
+
+    def text(bad: bool) -> str:
+        """Forty made-up passages; the third of a bad text is made of signs."""
+        passages = [" ".join("".join(random.choice(list("abcdeinorst"), 5)) for _ in range(64)) for _ in range(40)]
+        return " ".join([*passages[:2], " ".join(["#$%&|"] * 64) if bad else passages[2], *passages[3:]])
+
+    documents = spark.createDataFrame([(i, text(i % 2 == 0)) for i in range(600)], "doc_id long, text string")
+    scored = score_documents(documents, fit_quality_model(documents, documents.select("doc_id", (F.col("doc_id") % 2).alias("quality"))))
+    right = (F.col("score") > 0.5) == (F.col("doc_id") % 2 == 1)
+    assert scored.filter("held_out").agg(F.avg(right.cast("double"))).first()[0] > 0.95
+
+
 def test_models_without_labels_are_constant(spark, sf_dir):
     documents, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels").limit(0)
     assert score_documents(documents, fit_quality_model(documents, labels)).select("score").distinct().count() == 1

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tokenflow.llm.labelled import held_out, training_sample
 from tokenflow.llm.words import LOWER, SPACE, word_blocks
 
+# Documents used for fitting, each with all its passages.  This bounds the memory that fitting takes.
 SAMPLE_ROWS = 6_000
-# Passages per document used for fitting; scores use all of them.
-SAMPLE_PASSAGES = 24
 PASSAGE_WORDS = 64
 PAIRS = 96
 SHAPES = 6
@@ -125,12 +124,9 @@ class PassageAttention:
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for _, first, described in passages(batch.column("text")):
-            for a, b in zip(first, first[1:]):
-                own = np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(np.int64)
-                found.append(described[own].tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("label")], names=["bag", "label"])
+        for row, first, described in passages(batch.column("text")):
+            found = [described[a:b].tobytes() for a, b in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("label").slice(row, len(found))], names=["bag", "label"])
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> PassageAttention:
