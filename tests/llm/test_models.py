@@ -58,6 +58,15 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert [r.lang_pred for r in odd[:3]] == ["und"] * 3
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark, sf_dir):
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    # Three documents in a language made up for the test.
+    rare = spark.createDataFrame([(-i, "zyxo qwuvi xhoqq vuwyz kquxi " * 20, "qq") for i in range(1, 4)], documents.schema)
+    filters = fit_language_filters(documents.union(rare), rows=50)
+    assert set(filters.languages) == {r.lang for r in documents.select("lang").distinct().dropna().collect()} | {"qq"}
+    assert {r.lang_pred for r in predict_languages(rare, filters).collect()} == {"qq"}
+
+
 def test_trees_obey_their_constraints():
     random = np.random.default_rng(0)
     rows = random.normal(size=(2000, 2))

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenflow.llm.labelled import held_out, training_sample
+from tokenflow.llm.labelled import held_out, training_sample_per_label
 from tokenflow.llm.words import LOWER, WordBlock, word_blocks
 
+# Documents of each language to learn from, about.
 SAMPLE_ROWS = 20_000
 # Typical sequences kept per language, the most frequent first.
 PROFILE_SIZE = 20_000
@@ -97,9 +98,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_language_filters(documents: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageFilters:
-    """Learn from ``text`` and ``lang`` of at most ``rows`` documents that are
-    not held out and have a language."""
-    sample = training_sample(documents, documents, "lang", rows)
+    """Learn from ``text`` and ``lang`` of about ``rows`` documents of each
+    language, or all if it has fewer, that are not held out."""
+    sample = training_sample_per_label(documents, "lang", rows)
     counts = sample.mapInArrow(_count, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("language")))
     typical = shares.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).filter(F.col("share") >= TYPICAL_SHARE * F.col("most"))
