@@ -98,6 +98,14 @@ def test_nearest_vectors_on_few_and_odd_rows(spark, sf_dir):
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_have_the_most_frequent_length_of_all_rows(spark, sf_dir):
+    table(spark, sf_dir, "embeddings")
+    rows = [(i, [1.0, float(i)]) for i in range(1100)] + [(i, [1.0, float(i), 1.0]) for i in range(1100, 2400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = nearest_vectors(vectors, F.col("vec_id").isin(5, 2399)).collect()
+    assert {r.query_id for r in found} == {2399} and len(found) == 5 and all(r.vec_id >= 1100 for r in found)
+
+
 def test_nearest_vectors_recall(spark, sf_dir):
     vectors = table(spark, sf_dir, "embeddings")
     rows = [(r.vec_id, np.array(r.embedding, dtype=float)) for r in vectors.collect()]

@@ -44,16 +44,16 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def usable(vectors: Column, size: int) -> Column:
+def usable(vectors: Column, size: int | Column) -> Column:
     """Whether a vector has ``size`` finite components that are not all zero."""
     finite = F.forall(vectors, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return F.coalesce((F.size(vectors) == size) & finite & F.exists(vectors, lambda x: x != 0), F.lit(False))
 
 
-def fit_index(vectors: DataFrame, size: int, rows: int = SAMPLE_ROWS) -> Index:
-    """Choose centroids and probes on at most ``rows`` vectors, drawn by a hash
-    of their id.  The probes suffice for the wanted recall on that sample."""
-    count = vectors.count()
+def fit_index(vectors: DataFrame, size: int, count: int, rows: int = SAMPLE_ROWS) -> Index:
+    """Choose centroids and probes for ``count`` vectors on at most ``rows`` of
+    them, drawn by a hash of their id.  The probes suffice for the wanted recall
+    on that sample."""
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).select("embedding").toPandas()["embedding"]
     random = np.random.default_rng(1)
     rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
@@ -172,15 +172,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 5) -> D
     ``vec_id`` and ``score`` (the cosine of the original vectors); ties go to
     the smaller ``vec_id``.  A row is no candidate for its own id.  Rows whose
     id or vector is null, whose vector is zero, has a null or non-finite
-    component or another length than most of the first rows, take no part.
+    component or another length than most usable vectors, take no part.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
                              is_query.alias("is_query")).filter("vec_id IS NOT NULL")
-    sizes = vectors.filter(F.size("embedding") > 0).limit(1000).groupBy(F.size("embedding").alias("size")).count()
-    common = sizes.orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
+    length = F.size("embedding")
+    lengths = vectors.filter(usable(F.col("embedding"), length)).groupBy(length.alias("size")).agg(F.count("*").alias("n"))
+    common = lengths.orderBy(F.desc("n"), "size").first()
+    size, count = common or (1, 0)
     vectors = vectors.filter(usable(F.col("embedding"), size))
-    index = fit_index(vectors, size)
+    index = fit_index(vectors, size, count)
     blocks = vectors.select("vec_id", "embedding").mapInArrow(partial(_blocks, index=index), "list long, ids binary, columns binary, rows binary")
     probes = (vectors.filter("is_query").select("vec_id", "embedding")
               .mapInArrow(partial(_probes, index=index), "list long, query_ids binary, queries binary"))
