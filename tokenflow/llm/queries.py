@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenflow.llm.bpe import decode, encode
+from tokenflow.llm.centroid_clusters import cluster_vectors, with_inertia
+from tokenflow.llm.fill_in_middle import fill_in_middle, index_boundaries, restored
+from tokenflow.llm.fingerprints import similar_fingerprints
 from tokenflow.llm.language_id import fit_language_filters, predict_languages
 from tokenflow.llm.license_scan import known_licenses, scan_licenses
 from tokenflow.llm.near_duplicates import near_duplicates
@@ -87,3 +90,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licence that it is, and the licences that it names."""
     return scan_licenses(table(spark, data_dir, "documents"), known_licenses(spark))
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how it was cut and rearranged, and digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(index_boundaries(table(spark, data_dir, "documents")), seed=42, percent=50, suffix_first=80)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and its group at 2 differing bits."""
+    return similar_fingerprints(table(spark, data_dir, "documents"), radius=2)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its cluster of eight, with distances and the centroid's digest."""
+    return with_inertia(*cluster_vectors(table(spark, data_dir, "embeddings")))
