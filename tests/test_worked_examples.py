@@ -87,9 +87,9 @@ def test_pair_tvl_example(spark):
     got = [tuple(r) for r in rows]
     assert got[0] == (D("2024-01-03"), None, 700.0, None, None, 15.0, None, None)
     assert got[1:] == [(D("2024-01-01"), 50.0, 800.0, 40000.0, 2000.0, 12.0, 24000.0, 64000.0)] * 2
-    daily = pools.reserve_valuation(pools.daily_reserves(sy, b.POOL, "2024-01-01", per_event=False),
-                                    tp, qp).collect()
-    assert len(daily) == 2
+    daily = pools.reserve_valuation(pools.last_reserves(sy, b.POOL, "2024-01-01"), tp, qp)
+    assert [r.updates for r in daily.collect()] == [1, 2]
+    assert [tuple(r) for r in pools.repeat_per_update(daily).collect()] == got
 
 
 @pytest.fixture(scope="module")

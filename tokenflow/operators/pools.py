@@ -25,21 +25,28 @@ def _last_of_day(syncs: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, "day", "last.reserve0", "last.reserve1", "updates"))
 
 
-def daily_reserves(syncs: DataFrame, pair: str, since: str | dt.date,
-                   decimals: int = 18, per_event: bool = True) -> DataFrame:
+def last_reserves(syncs: DataFrame, pair: str, since: str | dt.date, decimals: int = 18) -> DataFrame:
     """The pair's last scaled reserves of each day, for updates after ``since``.
 
-    With ``per_event`` (the report's form) the day's row repeats once per
-    reserve update of that day; otherwise there is one row per day.  Columns:
-    day, quote_reserve, token_reserve.
+    One row per day: day, quote_reserve, token_reserve and ``updates``, the
+    number of reserve updates of the day.
     """
     s = syncs.where((F.col("pair_address") == F.lit(pair.lower()))
                     & (F.col("block_time") > F.lit(utc_midnight(since))))
-    daily = _last_of_day(s, [])
-    if per_event:
-        daily = daily.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("updates").cast("int"))))
-    return daily.select("day", scale(F.col("reserve0"), decimals).alias("quote_reserve"),
-                        scale(F.col("reserve1"), decimals).alias("token_reserve"))
+    return _last_of_day(s, []).select("day", scale(F.col("reserve0"), decimals).alias("quote_reserve"),
+                                      scale(F.col("reserve1"), decimals).alias("token_reserve"), "updates")
+
+
+def repeat_per_update(daily: DataFrame) -> DataFrame:
+    """Each day's row once per reserve update, the reports' form.  Comes last,
+    since joins and sorts on the day are cheap as long as a day is one row."""
+    return daily.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("updates").cast("int")))).drop("_n", "updates")
+
+
+def daily_reserves(syncs: DataFrame, pair: str, since: str | dt.date, decimals: int = 18) -> DataFrame:
+    """The pair's last reserves of each day, repeated once per reserve update of
+    that day.  Columns: day, quote_reserve, token_reserve."""
+    return repeat_per_update(last_reserves(syncs, pair, since, decimals))
 
 
 def daily_reserves_all_pairs(syncs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -59,7 +66,7 @@ def reserve_valuation(reserves: DataFrame, token_prices: DataFrame,
     """USD value of each side of the reserves and their sum (total value locked).
 
     Reserve rows on days without a token price row are dropped; a missing
-    quote price leaves nulls.  Newest day first.
+    quote price leaves nulls.  Newest day first.  A column ``updates`` is kept.
     """
     j = reserves.join(token_prices, "day", "inner").join(quote_prices, "day", "left")
     token_liq = F.col("token_reserve") * F.col("token_price")
@@ -67,7 +74,7 @@ def reserve_valuation(reserves: DataFrame, token_prices: DataFrame,
     return j.select(
         "day", "token_price", "token_reserve", token_liq.alias("token_liquidity"),
         "quote_price", "quote_reserve", quote_liq.alias("quote_liquidity"),
-        (token_liq + quote_liq).alias("tvl"),
+        (token_liq + quote_liq).alias("tvl"), *[c for c in reserves.columns if c == "updates"],
     ).orderBy(F.desc("day"))
 
 

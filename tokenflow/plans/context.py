@@ -107,6 +107,14 @@ class Study:
             return self._exact(self._clean_transfers().where(F.col("token_address") == self.token))
         return cleaning.transfer_events(self.raw("token_transfers"), token=self.token)
 
+    def first_token_events(self) -> DataFrame:
+        """As :meth:`token_events`, each event as it was first delivered."""
+        return self.token_events() if self.clean_dir else cleaning.first_deliveries(self.raw("token_transfers"), self.token)
+
+    def first_events(self) -> DataFrame:
+        """As :meth:`all_events`, each event as it was first delivered."""
+        return self.all_events() if self.clean_dir else cleaning.first_deliveries(self.raw("token_transfers"))
+
     def asset_events(self, assets: list[str]) -> DataFrame:
         """Transfer events of a few assets (filtered before de-duplication)."""
         if self.clean_dir:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenflow.functions.dates import as_date
-from tokenflow.operators import ledger, markets, pools, pricing, wide_ledger
-from tokenflow.session import scratch_path
+from tokenflow.operators import activity, holdings, ledger, markets, networks, pools, pricing, wide_ledger
+from tokenflow.session import scratch_path, written
 from tokenflow.sources import cleaning, ingest
 from tokenflow.plans.context import DEFAULT_PARAMS, Study
 from tokenflow.sources import lookups
@@ -220,8 +220,9 @@ def _pair_tvl(spark: SparkSession, data_dir: str, venue: str, per_event: bool =
     quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
     ratio = pricing.daily_swap_ratio(pricing.swap_ratios(s.swaps(), pair))
     token_prices = pricing.cross_price(ratio, quote_prices)
-    reserves = pools.daily_reserves(s.syncs(), pair, p.tvl_since[venue], p.decimals, per_event)
-    return pools.reserve_valuation(reserves, token_prices, quote_prices)
+    reserves = pools.last_reserves(s.syncs(), pair, p.tvl_since[venue], p.decimals)
+    daily = pools.reserve_valuation(reserves, token_prices, quote_prices)
+    return pools.repeat_per_update(daily) if per_event else daily.drop("updates")
 
 
 def reserve_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,6 +486,26 @@ def stream_trade_prices(spark: SparkSession, data_dir: str, state_dir: str | Non
     return streams.trade_prices(spark, job)
 
 
+def trading_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bursts of trades of every pool, ended by six quiet hours, from the trade stream."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import sessions
+
+    job = _stream_job(spark, "trading_sessions", state_dir)
+    sessions.run_trading_sessions(spark, table_path(data_dir, "dex_trades"), job)
+    return sessions.trading_sessions(spark, job)
+
+
+def stream_trade_reconciliation(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Swaps whose trade had not reached the curated table a day later, from both streams."""
+    from tokenflow.sources.tables import table_path
+    from tokenflow.streaming import trade_alerts
+
+    job = trade_alerts.AlertJob(_state_path(spark, "stream-trade_alerts", state_dir))
+    trade_alerts.run_trade_alerts(spark, table_path(data_dir, "pair_swaps"), table_path(data_dir, "dex_trades"), job)
+    return trade_alerts.trade_alerts(spark, job)
+
+
 def stream_daily_reserves_all_pairs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each registered pair's last daily reserves, maintained from the reserve-update stream."""
     from tokenflow.sources.tables import table_path
@@ -670,3 +691,61 @@ def token_report_to_date(spark: SparkSession, data_dir: str, token_symbol: str =
     (report.join(pools.carry_forward(prices, p.holders_start, last), "day", "left")
      .withColumn("market_value", F.col("supply") * F.col("price")).write.parquet(path))
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------ holders in depth
+
+
+def _token_prices(s: Study) -> DataFrame:
+    """Daily mean price of the studied token's contract."""
+    return pricing.daily_contract_price(s.prices(), s.params.chain).where(F.col("token_address") == s.token)
+
+
+def holder_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source that each holder's first tokens came from, through any number of senders."""
+    s = Study(spark, data_dir)
+    return networks.holder_origins(s.first_token_events(), s.token, s.pairs())
+
+
+def holder_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each present holding of the studied token cost, and what it is worth."""
+    s = Study(spark, data_dir)
+    return holdings.holder_cost_basis(s.first_token_events(), s.token, _token_prices(s), s.params.as_of, s.params.decimals)
+
+
+def holder_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily median and upper percentiles of holder balances of the studied token."""
+    s = Study(spark, data_dir)
+    p = s.params
+    return holdings.holder_balance_percentiles(s.first_token_events(), s.token, p.holders_start, p.as_of, p.decimals)
+
+
+def realised_profit_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly proceeds and cost of disposals of the studied token, first in, first out."""
+    s = Study(spark, data_dir)
+    return holdings.realised_profit_fifo(s.first_token_events(), s.token, _token_prices(s), s.params.decimals)
+
+
+def liquidity_provider_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fees and price effect of providing liquidity to each exchange pair."""
+    s = Study(spark, data_dir)
+    return markets.liquidity_provider_returns(s.swaps(), s.syncs())
+
+
+def transfers_at_minute_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer valued at the last minute price known when it happened."""
+    s = Study(spark, data_dir)
+    return markets.transfers_at_minute_price(s.first_events(), s.prices(), s.tokens(), s.params.chain)
+
+
+def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that send a token round in circles within a month."""
+    s = Study(spark, data_dir)
+    return networks.circular_transfers(s.first_events(), s.pairs())
+
+
+def active_addresses_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of addresses that used each token in every month and year and over all days."""
+    s = Study(spark, data_dir)
+    summaries = written(activity.daily_summaries(s.raw("token_transfers")), "active-addresses")
+    return activity.active_addresses(summaries, activity.calendar_ranges(s.params.all_tokens_start, s.params.as_of))

@@ -44,9 +44,9 @@ def build_reports(spark: SparkSession, data_dir: str, params: ReportParams = DEF
     for venue in ("uniswap", "sushiswap"):
         pair = s.pair(venue)
         ratio = pricing.daily_swap_ratio(pricing.swap_ratios(swaps, pair))
-        reserves = pools.daily_reserves(syncs, pair, p.tvl_since[venue], p.decimals)
-        out[f"pair_tvl_{venue}"] = pools.reserve_valuation(
-            reserves, pricing.cross_price(ratio, quote_prices), quote_prices)
+        reserves = pools.last_reserves(syncs, pair, p.tvl_since[venue], p.decimals)
+        out[f"pair_tvl_{venue}"] = pools.repeat_per_update(pools.reserve_valuation(
+            reserves, pricing.cross_price(ratio, quote_prices), quote_prices))
         balances = pools.pool_balances(events, pair, s.token, s.quote, p.decimals)
         out[f"pool_liquidity_{venue}"] = pools.pool_valuation(balances, trade_price)
     return out

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -69,6 +69,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back.
+
+    For results that several later steps read, or that a loop builds on: a lost
+    executor then costs one step, not all steps before it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 ** 2,
                    max_partitions: int = 100_000) -> dict[str, str]:
     """Starting shuffle and scan settings for a job reading ``input_bytes``.

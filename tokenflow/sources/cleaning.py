@@ -107,6 +107,24 @@ def transfer_events(raw: DataFrame, token: str | list[str] | None = None,
     return events
 
 
+def first_deliveries(raw: DataFrame, token: str | None = None) -> DataFrame:
+    """One valid row per transfer event, with the content of its first delivery.
+
+    Unlike :func:`transfer_events` this also decides between deliveries that
+    disagree.  ``token`` keeps one token's events, before the shuffle; its
+    amounts are then also given as ``value_raw`` and fail beyond 38 digits.
+    """
+    df = normalise_transfers(raw)
+    if token is not None:
+        df = df.where(F.col("token_address") == token.lower())
+    key = ["tx_hash", "log_index"]
+    rest = [c for c in df.columns if c not in (*key, "loaded_at")]
+    events = (df.where(transfer_rejection(df).isNull())
+              .groupBy(*key).agg(F.min(F.struct("loaded_at", *rest)).alias("first"))
+              .select(*key, *[f"first.{c}" for c in rest]))
+    return events if token is None else events.withColumn("value_raw", raw_amount(F.col("value")))
+
+
 def transfer_events_any_value(raw: DataFrame) -> DataFrame:
     """One row per transfer event keeping rows whose value is not a number.
 

@@ -49,7 +49,7 @@ class StreamJob:
         return f"{self.root.rstrip('/')}/changelog"
 
 
-def _run(spark: SparkSession, result: DataFrame, job: StreamJob, mode: str = "update") -> None:
+def run_available(spark: SparkSession, result: DataFrame, job: StreamJob, mode: str = "update") -> None:
     """Process everything available now, then stop (the job can be re-run later)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = (result.writeStream.outputMode(mode)
@@ -75,7 +75,7 @@ def run_address_balances(spark: SparkSession, source: str, job: StreamJob,
         wide.is_wide_digit_string(F.col("value")))
     events = events.dropDuplicates(["tx_hash", "log_index"])
     totals = wide_ledger.wide_legs(events).groupBy("token_address", "address").agg(*wide.sum_limbs())
-    _run(spark, totals, job)
+    run_available(spark, totals, job)
 
 
 def address_balances(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -102,7 +102,7 @@ def run_daily_supply(spark: SparkSession, source: str, job: StreamJob, token: st
         .cast(RAW_TYPE).alias("minted_raw"),
         F.sum(F.when(F.col("to_address") == zero, F.col("value_raw")).otherwise(0))
         .cast(RAW_TYPE).alias("burned_raw"))
-    _run(spark, daily, job)
+    run_available(spark, daily, job)
 
 
 def daily_supply(spark: SparkSession, job: StreamJob, decimals: int = 18) -> DataFrame:
@@ -131,7 +131,7 @@ def run_daily_flows(spark: SparkSession, source: str, job: StreamJob,
     events = events.dropDuplicates(["tx_hash", "log_index"])
     flows = (wide_ledger.wide_legs(events)
              .groupBy("token_address", "address", "day").agg(*wide.sum_limbs()))
-    _run(spark, flows, job)
+    run_available(spark, flows, job)
 
 
 def holder_counts(spark: SparkSession, job: StreamJob, start: str | dt.date,
@@ -185,7 +185,7 @@ def run_trade_prices(spark: SparkSession, source: str, job: StreamJob, tokens: D
               .where(F.col("price").isNotNull()))
     sums = priced.groupBy("token_address", "day").agg(F.sum("price").alias("price_sum"),
                                                       F.count("price").alias("price_count"))
-    _run(spark, sums, job)
+    run_available(spark, sums, job)
 
 
 def trade_prices(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -212,7 +212,7 @@ def run_daily_reserves(spark: SparkSession, source: str, job: StreamJob, pairs:
     daily = (syncs.groupBy("pair_address", utc_day("block_time").alias("day"))
              .agg(last.alias("last"), F.count(F.lit(1)).alias("updates"))
              .select("pair_address", "day", "last.reserve0", "last.reserve1", "updates"))
-    _run(spark, daily, job)
+    run_available(spark, daily, job)
 
 
 def daily_reserves(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -235,7 +235,7 @@ def run_token_flows(spark: SparkSession, source: str, job: StreamJob, token: str
               .where(F.col("token_address") == token.lower())
               .dropDuplicates(["tx_hash", "log_index"])
               .withColumn("value_raw", raw_amount(F.col("value"))))
-    _run(spark, ledger.daily_net_flow(ledger.signed_legs(events, token)), job)
+    run_available(spark, ledger.daily_net_flow(ledger.signed_legs(events, token)), job)
 
 
 def token_flows(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -286,13 +286,13 @@ def run_pair_tvl(spark: SparkSession, swaps_source: str, syncs_source: str,
     raw_swaps = read_stream(spark, swaps_source, "pair_swaps", max_files)
     ratios = pricing.swap_ratios(
         raw_swaps.withColumn("pair_address", cleaning.norm_hex("pair_address")), pair)
-    _run(spark, ratios.groupBy("day").agg(F.sum("ratio").alias("ratio_sum"),
+    run_available(spark, ratios.groupBy("day").agg(F.sum("ratio").alias("ratio_sum"),
                                           F.count("ratio").alias("ratio_count")), job.ratios)
     raw_prices = read_stream(spark, prices_source, "minute_prices", max_files)
     quote = (raw_prices.where((F.col("symbol") == quote_symbol) & F.col("price").isNotNull())
              .groupBy(utc_day("minute").alias("day"))
              .agg(F.sum("price").alias("price_sum"), F.count("price").alias("price_count")))
-    _run(spark, quote, job.quote_prices)
+    run_available(spark, quote, job.quote_prices)
     registry = pairs.where(F.col("pair_address") == pair.lower())
     run_daily_reserves(spark, syncs_source, job.reserves, registry, max_files, since)
 
@@ -310,8 +310,7 @@ def pair_tvl(spark: SparkSession, job: PairTvlJob, decimals: int = 18,
     quote = storage.latest_rows(spark, job.quote_prices.changelog, ["day"]).select(
         "day", (F.col("price_sum") / F.col("price_count")).alias("quote_price"))
     daily = storage.latest_rows(spark, job.reserves.changelog, ["pair_address", "day"])
-    if per_event:
-        daily = daily.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("updates").cast("int"))))
     reserves = daily.select("day", scale(F.col("reserve0"), decimals).alias("quote_reserve"),
-                            scale(F.col("reserve1"), decimals).alias("token_reserve"))
-    return pools.reserve_valuation(reserves, pricing.cross_price(ratios, quote), quote)
+                            scale(F.col("reserve1"), decimals).alias("token_reserve"), "updates")
+    valued = pools.reserve_valuation(reserves, pricing.cross_price(ratios, quote), quote)
+    return pools.repeat_per_update(valued) if per_event else valued.drop("updates")
