@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
+from tests.plain_ledger import first_transfers
 from tokenflow.operators import activity, holdings, markets, networks
 from tokenflow.plans import jobs
 from tokenflow.plans.context import Study
@@ -24,15 +25,6 @@ def rows_of(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def first_transfers(data_dir: str) -> list[dict]:
-    found = {}
-    for r in sorted(rows_of(data_dir, "token_transfers"), key=lambda r: r["loaded_at"]):
-        if r["value"].isdigit():
-            r |= {c: r[c].lower() for c in ("token_address", "tx_hash", "from_address", "to_address")}
-            found.setdefault((r["tx_hash"], r["log_index"]), r | {"value": int(r["value"]), "day": r["block_time"].date()})
-    return sorted(found.values(), key=lambda r: (r["block_number"], r["log_index"], r["tx_hash"]))
-
-
 @pytest.fixture(scope="module")
 def study(spark, odd_dir):
     return Study(spark, odd_dir)

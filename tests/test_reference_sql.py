@@ -10,5 +10,4 @@ from tokenflow.plans.reference_sql import names, statement
 @pytest.mark.parametrize("name", names())
 def test_job_matches_reference_statement(spark, sf_dir, name):
     job = catalog.JOBS[name]
-    n = assert_same_rows(job(spark, sf_dir), sf_dir, statement(name))
-    assert n >= 0
+    assert_same_rows(job(spark, sf_dir), sf_dir, statement(name))
