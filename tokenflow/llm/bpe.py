@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -89,13 +90,58 @@ class FragmentEncoder:
         if len(self.known) > MEMORY:
             self.known = {}
         known = self.known
-        new = list({p for own in pieces for p in own if p not in known})
+        new = list(set().union(*(set(own).difference(known) for own in pieces)))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            known.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
+            known.update(zip(part, self.encode_new([p.decode() for p in part])))
         return [b"".join(map(known.__getitem__, own)) for own in pieces]
 
+    def encode_new(self, fragments: list[str]) -> list[bytes]:
+        """The ids of fragments that are met for the first time."""
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
+
+
+class WordEncoder(FragmentEncoder):
+    """For vocabularies that drop white space and case: fragments are words.
+
+    A new word is cut by the tokenizer's own splitting pattern and its parts go
+    straight to the tokenizer's model, which spares most of the work that a
+    whole encoding does around it.  Words with characters beyond Western
+    European letters, whose lower case or composition may need that work, are
+    encoded as a whole.
+    """
+
+    LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff"
+    PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+    def __init__(self, path: str):
+        super().__init__(path, lambda text: text.encode().split())
+        steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+        pattern = steps[0]["pattern"]["Regex"].replace(r"\p{L}", self.LETTERS).replace(r"\p{N}", "0-9")
+        self.parts = re.compile(pattern).findall
+        self.characters = {byte: character for character, byte in byte_characters().items()}
+        self.model = self.tokenizer.model
+        self.known_parts: dict[str, bytes] = {}
+
+    def is_plain(self, word: str) -> bool:
+        return (word.isascii() and word.isprintable() or self.PLAIN.fullmatch(word) is not None) and "<|" not in word
+
+    def encode_part(self, part: str) -> bytes:
+        """The ids of one part, which the model takes with every byte written as a character."""
+        text = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
+        return array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+
+    def encode_new(self, fragments: list[str]) -> list[bytes]:
+        plain = list(map(self.is_plain, fragments))
+        others = iter(super().encode_new([word for word, own in zip(fragments, plain) if not own]))
+        parts = [self.parts(word.lower()) if own else None for word, own in zip(fragments, plain)]
+        if len(self.known_parts) > MEMORY // 2:
+            self.known_parts = {}
+        known = self.known_parts
+        for part in {part for own in parts if own for part in own if part not in known}:
+            known[part] = self.encode_part(part)
+        return [next(others) if own is None else b"".join(map(known.__getitem__, own)) for own in parts]
+
 
 @lru_cache(maxsize=2)
 def byte_encoder(path: str) -> FragmentEncoder:
@@ -115,9 +161,9 @@ def byte_encoder(path: str) -> FragmentEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> FragmentEncoder:
+def word_encoder(path: str) -> WordEncoder:
     """For vocabularies that drop white space: fragments are words."""
-    return FragmentEncoder(path, lambda text: text.encode().split())
+    return WordEncoder(path)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:

@@ -191,7 +191,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
             pairs = pairs.join(own, side)
         pairs = pairs.filter(F.least("low_size", "high_size") * 100 >= F.greatest("low_size", "high_size") * percent)
         pairs = pairs.filter(f"({_differing_bits('low_cells', 'high_cells', CELLS)}) * (100 + {percent}) <= (low_size + high_size) * (100 - {percent})")
-        pairs = pairs.mapInArrow(lambda batches: _likely(batches, percent / 100), "low long, high long")
+        # Written before texts are joined, so that a task never runs two Python workers at once.
+        pairs = saved(pairs.mapInArrow(lambda batches: _likely(batches, percent / 100), "low long, high long"), "near-likely")
         for side in ("low", "high"):
             pairs = pairs.join(candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
         return saved(pairs.mapInArrow(lambda batches: _confirm(batches, percent), "low long, high long"), "near-links")
@@ -243,8 +244,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 def keep_one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` without near duplicates of a document with a smaller id.
 
-    All columns stay.  Rows without an id or without words stay too.
+    All columns stay.  Rows without an id or without words stay too.  Of rows
+    that repeat an id one stays.
     """
-    found = near_duplicates(documents, percent)
+    found = saved(near_duplicates(documents, percent).filter("doc_id IS NOT NULL"), "near-groups")
     copies = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id"]))

@@ -108,12 +108,13 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int
 
 
 def sequences(pieces: DataFrame, plan: DataFrame) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id``, ``n_tokens`` and
-    ``ids``, the concatenated ids of the sequence's pieces."""
+    """The packed sequences themselves: ``sequence_id``, ``n_tokens``, ``ids``,
+    the concatenated ids of the sequence's pieces, and ``doc_ids``, the
+    documents that these come from in that order."""
     placed = plan.select("doc_id", "start", "doc_tokens", "ids_crc32", "sequence_id", "offset")
     keyed = pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "start", "doc_tokens", "ids_crc32", "ids").distinct()
     same = [placed[c].eqNullSafe(keyed[c]) for c in ("doc_id", "start", "doc_tokens", "ids_crc32")]
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", placed["doc_id"].alias("doc_id"))))
     joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda all_ids, part: F.concat(all_ids, part["ids"]))
-    return (placed.join(keyed, same).groupBy("sequence_id").agg(joined.alias("ids"))
-            .select("sequence_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids"))
+    return (placed.join(keyed, same).groupBy("sequence_id").agg(joined.alias("ids"), parts["doc_id"].alias("doc_ids"))
+            .select("sequence_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "doc_ids"))

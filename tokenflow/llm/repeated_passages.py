@@ -200,12 +200,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     words, and a column ``n_chars`` follows it; other texts stay as they are.
     """
     edits = (repeated_passages(documents, window).filter(F.col("kept_text").isNotNull() & F.col("doc_id").isNotNull())
-             .select(F.col("doc_id").alias("edited_id"), F.lower(F.hex("digest")).alias("edited_digest"),
-                     F.col("kept_text").alias("edited_text")).dropDuplicates(["edited_id", "edited_digest"]))
-    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    same = (F.col("doc_id") == F.col("edited_id")) & (F.sha2(words, 256) == F.col("edited_digest"))
-    text = F.coalesce("edited_text", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("edited_text").isNull(), F.col("n_chars")).otherwise(F.length(text))} \
-        if "n_chars" in documents.columns else {"text": text}
-    joined = documents.join(edits, same, "left")
-    return joined.select(*(changed.get(c, F.col(c)).cast(documents.schema[c].dataType).alias(c) for c in documents.columns))
+             .select("doc_id", F.lower(F.hex("digest")).alias("digest"), "kept_text").dropDuplicates(["doc_id", "digest"]))
+    own = {c: F.col(f"own.`{c}`") for c in documents.columns}
+    words = F.trim(F.regexp_replace(own["text"], r"[\x20\x09-\x0D]+", " "))
+    same = (own["doc_id"] == F.col("edit.doc_id")) & (F.sha2(words, 256) == F.col("edit.digest"))
+    changed = {"text": F.coalesce("edit.kept_text", own["text"])}
+    if "n_chars" in own:
+        changed["n_chars"] = F.when(F.col("edit.kept_text").isNull(), own["n_chars"]).otherwise(F.length("edit.kept_text"))
+    joined = documents.alias("own").join(edits.alias("edit"), same, "left")
+    return joined.select(*(changed.get(c, column).cast(documents.schema[c].dataType).alias(c) for c, column in own.items()))

@@ -18,6 +18,10 @@ SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Bytes or words hashed at a time.  Prefix sums and tables of powers stay that
+# small, however long a text is.
+PIECE = 1 << 17
+
 _BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE_BASE = 0xD1342543DE82EF95
 WINDOW_BASE = 0x9E3779B97F4A7C15
@@ -36,7 +40,8 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(base, 1 << max(20, int(size).bit_length()))
+    # A table for a single word or run longer than a piece is not kept.
+    up, down = _powers(base, 2 * PIECE) if size <= 2 * PIECE else _powers.__wrapped__(base, size)
     return up[:size], down[:size]
 
 
@@ -52,9 +57,14 @@ def run_hashes(values: np.ndarray, size: int, base: int = WINDOW_BASE) -> np.nda
     count = len(values) - size + 1
     if count <= 0:
         return np.empty(0, dtype=np.uint64)
-    up, down = powers(base, len(values))
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * up, dtype=np.uint64)])
-    return mix((sums[size:] - sums[:-size]) * down[:count])
+    found = np.empty(count, dtype=np.uint64)
+    for at in range(0, count, PIECE):
+        part = values[at:at + PIECE + size - 1]
+        up, down = powers(base, len(part))
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * up, dtype=np.uint64, out=sums[1:])
+        found[at:at + PIECE] = mix((sums[size:] - sums[:-size]) * down[:len(part) - size + 1])
+    return found
 
 
 class WordBlock:
@@ -87,10 +97,19 @@ class WordBlock:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        up, down = powers(_BYTE_BASE, len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * up[:-1], dtype=np.uint64, out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        found = np.empty(len(self.starts), dtype=np.uint64)
+        at = 0
+        while at < len(found):
+            first = self.starts[at]
+            stop = max(at + 1, int(np.searchsorted(self.ends, first + PIECE, side="right")))
+            part = self.data[first:self.ends[stop - 1]]
+            up, down = powers(_BYTE_BASE, len(part) + 1)
+            sums = np.zeros(len(part) + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_CODES[part] * up[:-1], dtype=np.uint64, out=sums[1:])
+            starts, ends = self.starts[at:stop] - first, self.ends[at:stop] - first
+            found[at:stop] = mix((sums[ends] - sums[starts]) * down[starts])
+            at = stop
+        return found
 
     def words(self, row: int) -> list[bytes]:
         """The words of one text."""
