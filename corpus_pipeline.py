@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenflow.llm.near_duplicates import keep_one_of_each_group
-from tokenflow.llm.packing import pack
+from tokenflow.llm.packing import pack, sequences
 from tokenflow.llm.passage_attention import fit_quality_model, keep_quality_documents
 from tokenflow.llm.quality_rules import fit_quality_rules, keep_good_documents
 from tokenflow.llm.queries import tokenizer_file
@@ -42,8 +42,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=0)[1]
+    """Training sequences of up to 1,024 tokens, with the documents in each."""
+    return sequences(*pack(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=0))
 
 
 STAGES = [
