@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fragments that a worker remembers before it starts afresh.
-MEMORY = 1 << 19
+# Fragments, and parts of words, that a worker remembers before it starts afresh.
+MEMORY, PART_MEMORY = 1 << 19, 1 << 17
 # White space beyond ASCII.  It is rare; a text that holds it is not cut.
 WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 OUTPUT_ROWS = 1000
@@ -74,7 +74,7 @@ class FragmentEncoder:
     ``split`` turns a text into fragments that are encoded independently.
     """
 
-    def __init__(self, path: str, split: Callable[[str], list[bytes]]):
+    def __init__(self, path: str, split: Callable[..., list[bytes]]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task uses one core
         from tokenizers import Tokenizer
 
@@ -84,8 +84,8 @@ class FragmentEncoder:
         self.split = split
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null is an empty text."""
         pieces = [self.split(text) if text else [] for text in texts]
         if len(self.known) > MEMORY:
             self.known = {}
@@ -108,23 +108,24 @@ class WordEncoder(FragmentEncoder):
     straight to the tokenizer's model, which spares most of the work that a
     whole encoding does around it.  Words with characters beyond Western
     European letters, whose lower case or composition may need that work, are
-    encoded as a whole.
+    encoded as a whole.  Texts are given in UTF-8.
     """
 
     LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff"
-    PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+    PLAIN = "!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+    # Words are handled line by line in one text.  A line's end stands among the
+    # ids as a number that no vocabulary reaches.
+    LINE_END = b"\xff" * 4
 
     def __init__(self, path: str):
-        super().__init__(path, lambda text: text.encode().split())
+        super().__init__(path, bytes.split)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         pattern = steps[0]["pattern"]["Regex"].replace(r"\p{L}", self.LETTERS).replace(r"\p{N}", "0-9")
-        self.parts = re.compile(pattern).findall
+        self.parts = re.compile(pattern + "|\n").findall
+        self.others = re.compile(f"^[{self.PLAIN}]*+[^\n{self.PLAIN}].*$|^.*<[|].*$", re.MULTILINE).findall
         self.characters = {byte: character for character, byte in byte_characters().items()}
         self.model = self.tokenizer.model
-        self.known_parts: dict[str, bytes] = {}
-
-    def is_plain(self, word: str) -> bool:
-        return (word.isascii() and word.isprintable() or self.PLAIN.fullmatch(word) is not None) and "<|" not in word
+        self.known_parts = {"\n": self.LINE_END}
 
     def encode_part(self, part: str) -> bytes:
         """The ids of one part, which the model takes with every byte written as a character."""
@@ -132,15 +133,20 @@ class WordEncoder(FragmentEncoder):
         return array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
 
     def encode_new(self, fragments: list[str]) -> list[bytes]:
-        plain = list(map(self.is_plain, fragments))
-        others = iter(super().encode_new([word for word, own in zip(fragments, plain) if not own]))
-        parts = [self.parts(word.lower()) if own else None for word, own in zip(fragments, plain)]
-        if len(self.known_parts) > MEMORY // 2:
-            self.known_parts = {}
+        others = list(set(self.others("\n".join(fragments))))
+        found = dict(zip(others, super().encode_new(others)))
+        plain = [word for word in fragments if word not in found] if found else fragments
+        parts = self.parts("\n".join(plain).lower())
+        if len(self.known_parts) > PART_MEMORY:
+            self.known_parts = {"\n": self.LINE_END}
         known = self.known_parts
-        for part in {part for own in parts if own for part in own if part not in known}:
+        for part in set(parts).difference(known):
             known[part] = self.encode_part(part)
-        return [next(others) if own is None else b"".join(map(known.__getitem__, own)) for own in parts]
+        ids = b"".join(map(known.__getitem__, parts)).split(self.LINE_END) if plain else []
+        if not found:
+            return ids
+        rest = iter(ids)
+        return [found[word] if word in found else next(rest) for word in fragments]
 
 
 @lru_cache(maxsize=2)

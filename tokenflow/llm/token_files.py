@@ -49,7 +49,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     for batch in batches:
         for at in range(0, batch.num_rows, OUTPUT_ROWS):
             rows = batch.slice(at, OUTPUT_ROWS)
-            for doc, own in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text").to_pylist())):
+            for doc, own in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text").cast(pa.binary()).to_pylist())):
                 docs.append(doc)
                 ids.append(own + end)
                 size += len(own) // 4 + 1
