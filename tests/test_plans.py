@@ -3,6 +3,7 @@
 import pytest
 
 from tokenflow.plans import catalog
+from tokenflow.plans.reports import build_reports
 
 # Jobs that write tables or run streams before returning; their plans are reads.
 SIDE_EFFECT_JOBS = {n for n in catalog.JOBS if n.startswith(("ingest_", "stream_", "upsert_", "refresh_"))
@@ -45,3 +46,9 @@ def test_top_holders_limit_runs_before_the_day_shuffle(spark, tiny_dir):
     assert partial and final
     between = lines[final[0]:partial[0]]
     assert any("Exchange hashpartitioning(day" in line for line in between)
+
+
+def test_combined_reports_read_each_event_table_once(spark, tiny_dir):
+    """The shared inputs are written first; the six reports start from them."""
+    files = {f.rsplit("/", 1)[1] for df in build_reports(spark, tiny_dir).values() for f in df.inputFiles()}
+    assert files <= {"pool_liquidity.parquet"}

@@ -57,9 +57,10 @@ def holder_cost_basis(events: DataFrame, token: str, prices: DataFrame, as_of: s
 
     start = F.struct(F.lit(0.0).alias("holding"), F.lit(0.0).alias("cost"))
     final = held.groupBy("address").agg(F.aggregate(F.array_sort(F.collect_list("state")), start, step).alias("final"))
-    return (final.where("final.holding > 0").withColumn("day", F.lit(last)).join(daily, "day")
-            .select("address", F.col("final.holding").alias("balance"), F.col("final.cost").alias("cost_usd"),
-                    (F.col("final.holding") * F.col("price")).alias("value_usd")))
+    price_now = F.lit(daily.where(F.col("day") == F.lit(last)).first()["price"]).cast("double")
+    return final.where("final.holding > 0").select(
+        "address", F.col("final.holding").alias("balance"), F.col("final.cost").alias("cost_usd"),
+        (F.col("final.holding") * price_now).alias("value_usd"))
 
 
 def realised_profit_fifo(events: DataFrame, token: str, prices: DataFrame, decimals: int = 18) -> DataFrame:

@@ -115,7 +115,7 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily supply against summed balances; raises if any day disagrees."""
     s = Study(spark, data_dir)
     p = s.params
-    result = ledger.ledger_reconciliation(s.token_events(), s.token, p.holders_start, p.as_of)
+    result = written(ledger.ledger_reconciliation(s.token_events(), s.token, p.holders_start, p.as_of), "reconciliation")
     bad = result.where("NOT matches").limit(1).collect()
     if bad:
         raise AssertionError(f"ledger does not reconcile on {bad[0]['day']}: {bad[0].asDict()}")

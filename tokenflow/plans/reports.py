@@ -31,18 +31,19 @@ def build_reports(spark: SparkSession, data_dir: str, params: ReportParams = DEF
     p = params
     events = s.asset_events([s.token, s.quote]).checkpoint()
     token_events = events.where(F.col("token_address") == s.token)
-    swaps, syncs = s.swaps().checkpoint(), s.syncs()
-    quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol)
+    pairs = {venue: s.pair(venue) for venue in ("uniswap", "sushiswap")}
+    studied = F.col("pair_address").isin(*pairs.values())
+    swaps, syncs = s.swaps().where(studied).checkpoint(), s.syncs().where(studied).checkpoint()
+    quote_prices = pricing.daily_quote_price(s.prices(), p.quote_symbol).checkpoint()
     trade_price = pricing.daily_trade_price(s.token_trades(), s.token, p.trade_price_since, p.chain,
-                                            p.dust_raw)
+                                            p.dust_raw).checkpoint()
     out: dict[str, DataFrame] = {
         "supply_and_holders": ledger.supply_and_holders(token_events, s.token, p.holders_start,
                                                         p.as_of, p.decimals),
         "weighted_pool_balance": pools.weighted_pool_balance(
             s.snapshots(), s.token, p.weighted_pool_label, p.weighted_pool_start, p.as_of),
     }
-    for venue in ("uniswap", "sushiswap"):
-        pair = s.pair(venue)
+    for venue, pair in pairs.items():
         ratio = pricing.daily_swap_ratio(pricing.swap_ratios(swaps, pair))
         reserves = pools.last_reserves(syncs, pair, p.tvl_since[venue], p.decimals)
         out[f"pair_tvl_{venue}"] = pools.repeat_per_update(pools.reserve_valuation(
