@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tokenflow.functions.amounts import RAW_TYPE, scale
 from tokenflow.functions.dates import as_date, expand_intervals
-from tokenflow.operators.ledger import active_balances, validity_intervals
+from tokenflow.operators.ledger import active_balances, daily_net_flow, running_balance, signed_legs, validity_intervals
 from tokenflow.session import written
 from tokenflow.sources.cleaning import ZERO_ADDRESS
 
@@ -104,6 +104,46 @@ def realised_profit_fifo(events: DataFrame, token: str, prices: DataFrame, decim
         scale(F.sum("units"), decimals).alias("sold"), scale(F.sum(matched), decimals).alias("matched"), *worth.values())
 
 
+def share_of(amount: int, part: Column, total: Column) -> Column:
+    """``amount * part / total`` rounded down, exact although the product may be far beyond 38 digits.
+
+    Long division, one decimal digit of ``amount`` at a time, for ``part`` up to
+    ``total`` and a total below ``10^38 / 19``.
+    """
+    def step(state: Column, digit: Column) -> Column:
+        rest = (state.rest * 10 + part * digit).cast(RAW_TYPE)
+        left = (rest % total).cast(RAW_TYPE)
+        return F.struct((state.share * 10 + (rest - left) / total).cast(RAW_TYPE).alias("share"), left.alias("rest"))
+
+    zero = F.lit(0).cast(RAW_TYPE)
+    start = F.struct(zero.alias("share"), zero.alias("rest"))
+    return F.aggregate(F.array(*[F.lit(int(d)) for d in str(amount)]), start, step, lambda state: state.share)
+
+
+def holder_rewards(events: DataFrame, token: str, pairs: DataFrame, start: str | dt.date, as_of: str | dt.date,
+                   reward: int = 10 ** 22) -> DataFrame:
+    """Share ``reward`` raw units out among each month's holders, by balance and time.
+
+    An address weighs the sum of its balances at the end of every day of the
+    month.  A balance that stays the same counts once for each month, times the
+    days it stood, so no row per holder and day is made.  The zero address and
+    exchange pairs get nothing.  What rounding down leaves over stays unpaid.
+    Columns: month, address, reward_raw.
+    """
+    first, last = as_date(start), as_date(as_of)
+    flows = daily_net_flow(signed_legs(events.where(F.col("day") <= F.lit(last)), token)).where(F.col("address") != ZERO_ADDRESS)
+    own = flows.join(pairs.select(F.col("pair_address").alias("address")), "address", "left_anti")
+    held = validity_intervals(running_balance(own), last).where("balance > 0").select(
+        "address", "balance", F.greatest("day", F.lit(first)).alias("since"), F.date_sub("next_day", 1).alias("until"))
+    months = held.where("since <= until").withColumn(
+        "month", F.explode(F.sequence(F.trunc("since", "month"), F.col("until"), F.expr("INTERVAL 1 MONTH"))))
+    days = F.datediff(F.least("until", F.last_day("month")), F.greatest("since", "month")) + 1
+    weights = written(months.groupBy("month", "address").agg(
+        F.sum((F.col("balance") * days).cast(RAW_TYPE)).cast(RAW_TYPE).alias("weight")), "reward-weights")
+    totals = weights.groupBy("month").agg(F.sum("weight").cast(RAW_TYPE).alias("total"))
+    return weights.join(totals, "month").select("month", "address", share_of(reward, F.col("weight"), F.col("total")).alias("reward_raw"))
+
+
 def _leading(balance: Column, digits: int) -> Column:
     """A text that sorts like the balance and keeps its length and first digits."""
     whole = balance.cast("string")

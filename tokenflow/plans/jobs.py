@@ -726,6 +726,23 @@ def realised_profit_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.realised_profit_fifo(s.first_token_events(), s.token, _token_prices(s), s.params.decimals)
 
 
+def holder_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed monthly reward shared out among the holders of the studied token."""
+    s = Study(spark, data_dir)
+    return holdings.holder_rewards(s.first_token_events(), s.token, s.pairs(), s.params.holders_start, s.params.as_of)
+
+
+def missing_transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that had sent more of a token than the delivered transfers gave them."""
+    return wide_ledger.missing_transfer_history(Study(spark, data_dir).first_events())
+
+
+def venue_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which two exchange pairs priced the same assets differently."""
+    s = Study(spark, data_dir)
+    return markets.venue_price_gaps(s.syncs(), s.pairs())
+
+
 def liquidity_provider_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly fees and price effect of providing liquidity to each exchange pair."""
     s = Study(spark, data_dir)
