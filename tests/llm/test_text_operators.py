@@ -141,9 +141,13 @@ def test_packing_places_each_id_once(documents, texts):
     assert max(filled.values()) <= 64
     assert sum(filled.values()) == sum(r.doc_tokens for r in found if r.start == 0)
     assert {r.ids_crc32 for r in found} == {zlib.crc32(r.ids) for r in pieces.collect()}
-    distinct = documents.dropDuplicates(["doc_id"])
-    assert sum(r.n_tokens for r in sequences(*pack(distinct, tokenizer("byte_bpe_50k.json"), capacity=64)).collect()) == \
-        sum(r.length for r in pack(distinct, tokenizer("byte_bpe_50k.json"), capacity=64)[1].collect())
+    made = {r.sequence_id: r for r in sequences(pieces, plan).collect()}
+    assert made.keys() == filled.keys() and all(made[i].n_tokens == n for i, n in filled.items())
+    docs = {i: [] for i in filled}
+    for r in sorted(found, key=lambda r: r.offset):
+        assert zlib.crc32(made[r.sequence_id].ids[4 * r.offset:4 * (r.offset + r.length)]) == r.ids_crc32
+        docs[r.sequence_id].append(r.doc_id)
+    assert docs == {i: r.doc_ids for i, r in made.items()}
 
 
 def test_packing_plan_fills_the_least_full_sequences():

@@ -24,7 +24,9 @@ from tokenflow.llm.bpe import OUTPUT_ROWS, byte_encoder
 from tokenflow.llm.tables import saved
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, part int, place long"
-PLACED = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, sequence_id long, offset long"
+KEPT = ["doc_id", "start", "length", "doc_tokens", "ids_crc32", "part", "place"]
+PLACED = ("doc_id long, start long, length long, doc_tokens long, ids_crc32 long, part int, place long, "
+          "sequence_id long, offset long")
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -79,10 +81,9 @@ def _place(batches: Iterator[pa.RecordBatch], rules: np.ndarray) -> Iterator[pa.
     for batch in batches:
         rank = np.asarray(batch.column("rank"))
         rule = rules[np.searchsorted(keys, (np.asarray(batch.column("length")) << 48) + rank, side="right") - 1]
-        kept = batch.select(["doc_id", "start", "length", "doc_tokens", "ids_crc32"]).columns
         yield pa.RecordBatch.from_arrays(
-            [*kept, pa.array(rule[:, 2] + rank - rule[:, 1]), pa.array(rule[:, 3].copy())],
-            names=["doc_id", "start", "length", "doc_tokens", "ids_crc32", "sequence_id", "offset"])
+            [*batch.select(KEPT).columns, pa.array(rule[:, 2] + rank - rule[:, 1]), pa.array(rule[:, 3].copy())],
+            names=[*KEPT, "sequence_id", "offset"])
 
 
 def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -90,31 +91,43 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int
     at most ``capacity`` tokens.
 
     Returns the pieces with their ids (``doc_id``, ``start``, ``length``,
-    ``doc_tokens``, ``ids`` and a key) and the plan: for each piece
-    ``sequence_id``, ``offset`` in that sequence and the CRC-32 of its ids.
+    ``doc_tokens``, ``ids``) and the plan: for each piece ``sequence_id``,
+    ``offset`` in that sequence and the CRC-32 of its ids.  Both have the key
+    ``length``, ``part`` and ``place``, and ``full`` for a piece that fills a
+    sequence alone.
 
     A null text is an empty one and still has its end id.  Each input row is a
     document of its own, also when ids repeat or are null.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = saved(texts.mapInArrow(partial(_pieces, path=tokenizer, end_id=end_id, capacity=capacity), PIECES), "packing-pieces")
+    full = F.col("length") == capacity
     # At most `capacity` rows for each partition.
     own = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     before = own.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).drop("n")
     counts = {r.length: r.n for r in own.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     ranked = (pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").join(before, ["part", "length"])
               .withColumn("rank", F.col("before") + F.col("place")))
-    return pieces, ranked.mapInArrow(partial(_place, rules=packing_plan(counts, capacity)), PLACED)
+    plan = ranked.mapInArrow(partial(_place, rules=packing_plan(counts, capacity)), PLACED)
+    return pieces.withColumn("full", full), plan.withColumn("full", full)
 
 
 def sequences(pieces: DataFrame, plan: DataFrame) -> DataFrame:
     """The packed sequences themselves: ``sequence_id``, ``n_tokens``, ``ids``,
     the concatenated ids of the sequence's pieces, and ``doc_ids``, the
-    documents that these come from in that order."""
-    placed = plan.select("doc_id", "start", "doc_tokens", "ids_crc32", "sequence_id", "offset")
-    keyed = pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "start", "doc_tokens", "ids_crc32", "ids").distinct()
-    same = [placed[c].eqNullSafe(keyed[c]) for c in ("doc_id", "start", "doc_tokens", "ids_crc32")]
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", placed["doc_id"].alias("doc_id"))))
+    documents that these come from in that order.
+
+    A full piece is a sequence already.  Full pieces of one partition have
+    consecutive sequences, so one number for each partition of the input tells
+    where they go, and their ids are never shuffled.  That is less than Spark's
+    driver keeps for a task, which bounds the broadcast.
+    """
+    places = saved(plan.select("length", "part", "place", "full", "sequence_id", "offset"), "packing-places")
+    first = places.where("full AND place = 0").select("part", F.col("sequence_id").alias("first"))
+    whole = pieces.where("full").join(F.broadcast(first), "part").select(
+        (F.col("first") + F.col("place")).alias("sequence_id"), "ids", F.array("doc_id").alias("doc_ids"))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id")))
     joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda all_ids, part: F.concat(all_ids, part["ids"]))
-    return (placed.join(keyed, same).groupBy("sequence_id").agg(joined.alias("ids"), parts["doc_id"].alias("doc_ids"))
-            .select("sequence_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "doc_ids"))
+    mixed = (pieces.where("NOT full").drop("full").join(places.where("NOT full"), ["length", "part", "place"])
+             .groupBy("sequence_id").agg(joined.alias("ids"), parts["doc_id"].alias("doc_ids")))
+    return whole.union(mixed).select("sequence_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "doc_ids")
