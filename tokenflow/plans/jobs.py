@@ -408,8 +408,7 @@ def ingest_pool_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Study(spark, data_dir).raw("pool_liquidity")
     result = ingest.clean_pool_liquidity(raw)
     out = scratch_path(spark, "ingest-pool_liquidity")
-    result.clean.withColumn("snapshot_day", result.clean["day"]).write.mode("overwrite") \
-        .partitionBy("snapshot_day").parquet(f"{out}/clean")
+    ingest.write_partitioned(result.clean.withColumn("snapshot_day", F.col("day")), f"{out}/clean", "snapshot_day")
     return spark.read.parquet(f"{out}/clean").select(*raw.columns)
 
 
