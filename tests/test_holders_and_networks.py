@@ -239,6 +239,22 @@ def test_circles_of_a_tangled_month(spark):
     assert networks.circular_transfers(cleaning.first_deliveries(b.transfers(spark, rows[:1])), registry).count() == 0
 
 
+def test_the_search_for_circles_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, written = [], networks.written
+
+    def noted(df, purpose):
+        if purpose != "monthly-flows":  # made with the registry of pairs, which is small
+            plans.append(df)
+        return written(df, purpose)
+
+    monkeypatch.setattr(networks, "written", noted)
+    rows = [(b.ts("2023-05-02"), b.TOKEN, b.addr(x), b.addr(y), 5) for x, y in [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4)]]
+    registry = spark.createDataFrame([(b.POOL,)], "pair_address string")
+    plans.append(networks.circular_transfers(cleaning.first_deliveries(b.transfers(spark, rows)), registry))
+    assert plans[-1].count() == 5
+    assert not any("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in plans)
+
+
 def test_amounts_beyond_78_digits_fail_instead_of_vanishing(spark):
     events = cleaning.transfer_events(b.transfers(spark, [(b.ts("2023-05-02"), b.TOKEN, b.A, b.B, "9" * 80)]))
     with pytest.raises(Exception, match="more than 78 digits"):

@@ -41,6 +41,15 @@ def holder_origins(events: DataFrame, token: str, pairs: DataFrame) -> DataFrame
     return found.drop("goes_on")
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that meets by key on the executors.
+
+    Files of addresses are much smaller than their rows in memory, so Spark
+    would take them for small tables and send them through its driver in every pass.
+    """
+    return df.hint("merge")
+
+
 def _least_reaching(links: DataFrame) -> DataFrame:
     """For every address, the least one that reaches it and the least that it reaches.
 
@@ -52,12 +61,12 @@ def _least_reaching(links: DataFrame) -> DataFrame:
     ends = links.select(*graph, F.explode(F.array("sender", "receiver")).alias("address")).distinct()
     known = written(ends.select("*", F.col("address").alias("before"), F.col("address").alias("after")), "circle-labels")
     while True:
-        forward = links.join(known.withColumnRenamed("address", "sender"), [*graph, "sender"]).select(
+        forward = links.join(_shuffled(known.withColumnRenamed("address", "sender")), [*graph, "sender"]).select(
             *graph, F.col("receiver").alias("address"), F.col("before").alias("new_before"), F.lit(None).cast("string").alias("new_after"))
-        backward = links.join(known.withColumnRenamed("address", "receiver"), [*graph, "receiver"]).select(
+        backward = links.join(_shuffled(known.withColumnRenamed("address", "receiver")), [*graph, "receiver"]).select(
             *graph, F.col("sender").alias("address"), F.lit(None).cast("string").alias("new_before"), F.col("after").alias("new_after"))
         heard = forward.union(backward).groupBy(*graph, "address").agg(F.min("new_before").alias("new_before"), F.min("new_after").alias("new_after"))
-        now = written(known.join(heard, [*graph, "address"]).select(
+        now = written(known.join(_shuffled(heard), [*graph, "address"]).select(
             *graph, "address", F.least("before", "new_before").alias("before"), F.least("after", "new_after").alias("after"),
             (F.coalesce(F.col("new_before") < F.col("before"), F.lit(False)) | F.coalesce(F.col("new_after") < F.col("after"), F.lit(False)))
             .alias("learned")), "circle-labels")
@@ -87,7 +96,7 @@ def circular_transfers(events: DataFrame, pairs: DataFrame) -> DataFrame:
     links, found = flows.select(*graph, "sender", "receiver"), None
     while True:
         # Who never received or never sent anything is in no circle.
-        senders, receivers = (links.select(*graph, F.col(a).alias(b)).distinct() for a, b in (("sender", "receiver"), ("receiver", "sender")))
+        senders, receivers = (_shuffled(links.select(*graph, F.col(a).alias(b)).distinct()) for a, b in (("sender", "receiver"), ("receiver", "sender")))
         links = written(links.join(senders, [*graph, "receiver"], "left_semi").join(receivers, [*graph, "sender"], "left_semi"), "circle-links")
         if links.isEmpty():
             break
@@ -96,7 +105,8 @@ def circular_transfers(events: DataFrame, pairs: DataFrame) -> DataFrame:
         found = circles if found is None else found.union(circles)
         open_ends = known.where("before != after")
         for side in ("sender", "receiver"):
-            links = links.join(open_ends.select(*graph, F.col("address").alias(side), F.struct("before", "after").alias(f"{side}_ends")), [*graph, side])
+            ends = open_ends.select(*graph, F.col("address").alias(side), F.struct("before", "after").alias(f"{side}_ends"))
+            links = links.join(_shuffled(ends), [*graph, side])
         links = links.where("sender_ends = receiver_ends").select(*graph, "sender", "receiver")
     if found is None:
         found = flows.limit(0).select(*graph, F.col("sender").alias("address"), F.col("receiver").alias("circle"))
@@ -104,7 +114,8 @@ def circular_transfers(events: DataFrame, pairs: DataFrame) -> DataFrame:
     sizes = found.groupBy(*graph, "circle").agg(F.count("*").alias("members")).where("members > 1")
     sent = flows
     for side in ("sender", "receiver"):
-        sent = sent.join(found.select(*graph, F.col("address").alias(side), F.col("circle").alias(f"{side}_circle")), [*graph, side])
+        circle = found.select(*graph, F.col("address").alias(side), F.col("circle").alias(f"{side}_circle"))
+        sent = sent.join(_shuffled(circle), [*graph, side])
     sent = wide.normalise(sent.where("sender_circle = receiver_circle").groupBy(*graph, F.col("sender").alias("address")).agg(*wide.sum_limbs()))
-    return (found.join(sizes, [*graph, "circle"]).join(sent, [*graph, "address"])
+    return (found.join(_shuffled(sizes), [*graph, "circle"]).join(_shuffled(sent), [*graph, "address"])
             .select(*graph, "address", "circle", "members", wide.to_digits().alias("sent_raw")))
