@@ -10,7 +10,7 @@ from importlib import resources
 import numpy as np
 import pytest
 
-from tokenflow.llm.bpe import decode, encode
+from tokenflow.llm.bpe import WordEncoder, decode, encode
 from tokenflow.llm.license_scan import known_licenses, scan_licenses
 from tokenflow.llm.license_texts import LICENSE_TEXTS, long_license_texts
 from tokenflow.llm.near_duplicates import cell_parity, keep_one_of_each_group, near_duplicates
@@ -130,6 +130,28 @@ def test_token_files_give_back_every_id_in_order(spark, documents, texts, tmp_pa
         start += len(ids)
 
 
+def test_a_repeated_word_is_looked_up_once_for_all_texts():
+    looked_up = []
+
+    class Memory(dict):
+        def get(self, word):
+            looked_up.append(word)
+            return super().get(word)
+
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoder = WordEncoder(tokenizer("word_bpe_49k.json"))
+    encoder.known = Memory()
+    texts = [None, b"", b" \x0b ", " The caf\u00e9\t\u6f22\u5b57\x1cx\u00a0y \n".encode(), b"the\rend", b"The end " * 500]
+    found = encoder.encode(texts)
+    for text, ids in zip(texts, found):
+        whole = encoder.tokenizer.encode((text or b"").decode(), add_special_tokens=False).ids
+        assert np.frombuffer(ids, dtype="<u4").tolist() == whole
+    assert len(looked_up) <= 2 * len(encoder.known)
+
+
 def test_packing_places_each_id_once(documents, texts):
     pieces, plan = pack(documents, tokenizer("byte_bpe_50k.json"), capacity=64)
     found = plan.collect()
