@@ -16,7 +16,7 @@ from tokenflow.llm.license_texts import LICENSE_TEXTS, long_license_texts
 from tokenflow.llm.near_duplicates import cell_parity, keep_one_of_each_group, near_duplicates
 from tokenflow.llm.packing import pack, packing_plan, sequences
 from tokenflow.llm.repeated_passages import remove_repeated_passages, repeated_passages
-from tokenflow.llm.tables import table
+from tokenflow.llm.tables import split_by_id, table
 from tokenflow.llm.token_files import read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, n_chars long, digest string, score string, ids string"
@@ -213,3 +213,35 @@ def test_licences_are_found_under_any_copyright_line_and_heading(spark):
                                       lambda d: pack(d, tokenizer("byte_bpe_50k.json"))[1]])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_nothing_changes_are_not_shuffled(spark, tiny_dir):
+    table(spark, tiny_dir, "documents")
+    own = {i: " ".join(f"w{i}x{k}" for k in range(90)) for i in range(40, 0, -1)}
+    own[31] = own[2]
+    own[25] = f"{own[25]} {own[3]}"
+    documents = spark.createDataFrame([*own.items(), (None, own[5])], "doc_id long, text string").coalesce(1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r.doc_id for r in keep_one_of_each_group(documents).collect()]
+        trimmed = [(r.doc_id, r.text) for r in remove_repeated_passages(documents).collect()]
+        made = sequences(*pack(documents, tokenizer("byte_bpe_50k.json")))
+        plan = made._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Rows stay in the order of the input unless they are shuffled.
+    assert kept == [i for i in [*own, None] if i != 31]
+    same = [i for i in [*own, None] if i not in (31, 25)]
+    assert [i for i, _ in trimmed[:-2]] == same
+    assert dict(trimmed[-2:]) == {31: "", 25: " ".join(f"w25x{k}" for k in range(90))}
+    assert len(re.findall(r"Exchange hashpartitioning\(sequence_id", plan)) == 1 and "SortMergeJoin" not in plan
+
+
+def test_rows_are_split_by_the_ids_of_a_table(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id AS doc_id", "id AS mask").union(spark.createDataFrame([(None, 1)], "doc_id long, mask long"))
+    touched, others = split_by_id(rows, spark.range(-2**40, 2**40, 2**40 // 500).union(spark.range(-3000, 3000, 7)).toDF("doc_id"))
+    a, b = ([r.doc_id for r in part.collect()] for part in (touched, others))
+    assert touched.columns == others.columns == rows.columns
+    assert len(a) + len(b) == 6001 and {*a, *b} == {*range(-3000, 3000), None}
+    assert {*range(-3000, 3000, 7)} <= {*a} and len(a) < 900 and None in b
