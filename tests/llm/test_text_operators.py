@@ -8,9 +8,10 @@ import zlib
 from importlib import resources
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tokenflow.llm.bpe import WordEncoder, decode, encode
+from tokenflow.llm.bpe import WordEncoder, byte_encoder, decode, encode, text_slices
 from tokenflow.llm.license_scan import known_licenses, scan_licenses
 from tokenflow.llm.license_texts import LICENSE_TEXTS, long_license_texts
 from tokenflow.llm.near_duplicates import cell_parity, keep_one_of_each_group, near_duplicates
@@ -172,6 +173,23 @@ def test_packing_places_each_id_once(documents, texts):
     assert docs == {i: r.doc_ids for i, r in made.items()}
 
 
+def test_pieces_are_placed_without_waiting_for_python(documents):
+    plan = pack(documents, tokenizer("byte_bpe_50k.json"))[1]._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "SortMergeJoin" not in plan
+
+
+def test_texts_are_encoded_in_slices_of_bounded_size_and_long_fragments_forgotten():
+    texts = ["a\u00a0b " * 100_000, None, *["The end " * 50_000] * 9, *[""] * 1500]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    slices = list(text_slices(batch))
+    assert [t for part in slices for t in part.column("text").to_pylist()] == texts
+    assert all(part.num_rows <= 1000 and part.num_rows and part.slice(1).nbytes <= 1 << 22 for part in slices)
+    encoder = byte_encoder(tokenizer("byte_bpe_50k.json"))
+    assert np.frombuffer(encoder.encode(texts[:2])[0], "<u4").tolist() == encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids
+    assert encoder.encode([]) == [] and encoder.encode([None, ""]) == [b"", b""]
+    assert max(map(len, encoder.known)) < 1000
+
+
 def test_packing_plan_fills_the_least_full_sequences():
     assert packing_plan({6: 2, 4: 1, 3: 2}, 10).tolist() == [[6, 0, 0, 0], [4, 0, 0, 6], [3, 0, 1, 6], [3, 1, 2, 0]]
 
