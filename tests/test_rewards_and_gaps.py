@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.plain_ledger import evenings, first_transfers
@@ -68,9 +69,9 @@ def plain_missing(transfers: list[dict]) -> dict:
     return {k: (since, str(-least)) for k, (since, least) in found.items()}
 
 
-@pytest.mark.parametrize("span", [1_000, 10 ** 9])
-def test_addresses_that_sent_more_than_they_had(spark, study, transfers, span):
-    found = wide_ledger.missing_transfer_history(study.first_events(), span).collect()
+@pytest.mark.parametrize("span, busy", [(1_000, 100_000), (1_000, 20), (1_000, 0), (10 ** 9, 0)])
+def test_addresses_that_sent_more_than_they_had(spark, study, transfers, span, busy):
+    found = wide_ledger.missing_transfer_history(study.first_events(), span, busy).collect()
     expected = plain_missing(transfers)
     assert {(r.token_address, r.address): (r.first_missing_at.timestamp(), r.missing_raw) for r in found} == expected
     assert len(found) == len(expected) > 0
@@ -86,6 +87,23 @@ def test_a_shortage_within_a_block_is_found_and_a_receipt_mends_it(spark):
     assert wide_ledger.missing_transfer_history(cleaning.first_deliveries(mended)).count() == 0
 
 
+def test_only_busy_accounts_are_taken_by_spans(study):
+    """The others' events are shuffled once, straight into their order."""
+    found = wide_ledger.missing_transfer_history(study.first_events())
+    found.collect()
+    final, initial = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")
+    assert "span" in initial and "span" not in final
+
+
+@pytest.mark.parametrize("busy", [100_000, 0])
+def test_an_event_without_a_block_counts_first_but_is_not_reported(spark, busy):
+    rows = b.transfers(spark, [(b.ts("2023-01-01"), b.TOKEN, b.A, b.B, 5), (b.ts("2023-01-02"), b.TOKEN, b.ZERO, b.A, 3),
+                               (b.ts("2023-01-03"), b.TOKEN, b.B, b.C, 5)])
+    rows = rows.withColumn("block_number", F.when(F.col("block_time") > F.lit(b.ts("2023-01-01")), F.col("block_number")))
+    short = wide_ledger.missing_transfer_history(cleaning.first_deliveries(rows), busy=busy).collect()
+    assert [(r.address, r.first_missing_at.timestamp(), r.missing_raw) for r in short] == [(b.A, b.ts("2023-01-02").timestamp(), "2")]
+
+
 def plain_gaps(syncs: list[dict], pairs: list[dict]) -> dict:
     assets = {r["pair_address"].lower(): (r["token0"].lower(), r["token1"].lower()) for r in pairs}
     blocks = defaultdict(dict)
