@@ -11,7 +11,7 @@ from tests.plain_ledger import first_transfers, holder_reports
 from tokenflow.operators import ledger
 from tokenflow.plans import jobs
 from tokenflow.plans.context import Study
-from tokenflow.streaming import streams
+from tokenflow.streaming import storage, streams
 from tokenflow.streaming.batches import delivery_cutoffs, in_batch
 
 
@@ -65,3 +65,18 @@ def test_reports_from_flows_after_restarts_and_late_files(spark, odd_dir, expect
                                         s.pairs().select(F.col("pair_address").alias("address")), p.decimals)
     assert found(top, 1) == {k: pytest.approx(v) for k, v in expected["top"].items()}
     assert found(ledger.holder_churn_from_flows(flows, p.holders_start, p.as_of), 1) == expected["churn"]
+
+
+def test_flows_are_shuffled_by_account_once_and_in_order(spark, tmp_path):
+    """Flows made up for the test, as a first load leaves them: rows of one address lie apart."""
+    job = streams.StreamJob(str(tmp_path))
+    rows = [("t", "a", "2023-01-01", 5), ("t", "b", "2023-01-02", 1), ("t", "a", "2023-01-03", -5), ("t", "b", "2023-01-04", 0)]
+    flows = spark.createDataFrame(rows, "token_address string, address string, day string, lo int").select(
+        "token_address", "address", F.to_date("day").alias("day"), *[F.lit(0).cast("decimal(38,0)").alias(n) for n in ("hi", "mid")],
+        F.col("lo").cast("decimal(38,0)").alias("lo"))
+    storage.changelog_writer(job.changelog)(flows, 0)
+    counts = streams.holder_counts(spark, job, "2023-01-01", "2023-01-04")
+    assert {r.day.day: r.holders for r in counts.collect()} == {1: 1, 2: 2, 3: 1, 4: 1}
+    plan = streams.holder_counts(spark, job, "2023-01-01", "2023-01-04")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(token_address") == 3
+    assert "Sort [token_address" in plan.rsplit("Exchange", 1)[1]
